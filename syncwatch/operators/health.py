@@ -16,14 +16,15 @@ from syncwatch.functions.times import hours_between, minutes_between, parse_sync
 HEALTH = "connector_health"
 
 
-def connector_status(newest: DataFrame) -> DataFrame:
+def connector_status(newest: DataFrame, extra=()) -> DataFrame:
     """Normalized status fields of each connector's newest snapshot.
 
     States are lower-cased with null as ''; the name defaults to the id and
-    ``paused`` to false.
+    ``paused`` to false. ``extra`` columns are carried along.
     """
     c = F.col("connector")
     return newest.select(
+        *extra,
         c["id"].alias("connector_id"),
         F.coalesce(c["schema"], c["id"]).alias("connector_name"),
         F.coalesce(F.lower(c["status"]["sync_state"]), F.lit("")).alias("sync_state"),
@@ -125,7 +126,11 @@ def health_delayed(
 
 
 def health_candidates(
-    stale: DataFrame, as_of: Column, multiplier: float = params.DELAY_MULTIPLIER, states=params.BROKEN_STATES
+    stale: DataFrame,
+    as_of: Column,
+    multiplier: float = params.DELAY_MULTIPLIER,
+    states=params.BROKEN_STATES,
+    extra=(),
 ) -> DataFrame:
     """All health alerts of every connector in one pass over the status rows.
 
@@ -141,6 +146,7 @@ def health_candidates(
     delayed = F.when(is_delayed(as_of, multiplier, states), F.lit("delayed"))
     issues = F.array_compact(F.array(chain, delayed))
     return stale.select("*", F.explode(issues).alias("issue")).select(
+        *extra,
         "connector_id",
         "connector_name",
         F.lit(HEALTH).alias("alert_type"),

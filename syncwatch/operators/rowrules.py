@@ -50,12 +50,13 @@ def _side(stats: Column) -> Column:
     )
 
 
-def sync_pair_align(newest: DataFrame, depth: int = params.HISTORY_DEPTH_RULES) -> DataFrame:
+def sync_pair_align(newest: DataFrame, depth: int = params.HISTORY_DEPTH_RULES, extra=()) -> DataFrame:
     """Per connector with two usable syncs, one row per table in either sync; a missing side is 0."""
     pairs = usable_pair(newest, depth).filter(F.size("usable") >= 2)
     cur = F.col("usable")[0]["item"]["data"]
     prev = F.col("usable")[1]["item"]["data"]
     exploded = pairs.select(
+        *extra,
         F.col("connector.id").alias("connector_id"),
         F.coalesce(F.col("connector.schema"), F.col("connector.id")).alias("connector_name"),
         cur.alias("_cur"),
@@ -63,6 +64,7 @@ def sync_pair_align(newest: DataFrame, depth: int = params.HISTORY_DEPTH_RULES)
         F.explode(F.array_union(F.map_keys(cur), F.map_keys(prev))).alias("table_name"),
     )
     return exploded.select(
+        *extra,
         "connector_id",
         "connector_name",
         "table_name",
@@ -84,6 +86,7 @@ def row_candidates(
     spike_pct: float = params.SPIKE_THRESHOLD_PCT,
     critical_pct: float = params.CRITICAL_DROP_PCT,
     zero_rule: bool = params.ZERO_RULE,
+    extra=(),
 ) -> DataFrame:
     """The zero / drop / spike chain over aligned pairs; pairs with previous 0 never alert."""
     pct = F.when(F.col("previous_rows") != 0, pct_change())
@@ -104,6 +107,7 @@ def row_candidates(
         "pct_change", F.when(F.col("issue") == "zero", F.lit(-100.0)).otherwise(pct_change())
     )
     return staged.select(
+        *extra,
         "connector_id",
         "connector_name",
         "table_name",
