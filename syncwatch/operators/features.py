@@ -152,10 +152,14 @@ def training_window(features: DataFrame, as_of, lookback_days: int = params.LOOK
     )
 
 
-def feature_vectors(window_rows: DataFrame, features=params.MODEL_FEATURES) -> DataFrame:
+def vector_expr(features=params.MODEL_FEATURES):
     """The model input vector: the thirteen features in fixed order as doubles, nulls as 0."""
-    vec = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features])
-    return window_rows.select(*KEY, vec.alias("features"))
+    return F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features])
+
+
+def feature_vectors(window_rows: DataFrame, features=params.MODEL_FEATURES) -> DataFrame:
+    """Training rows with their model input vectors."""
+    return window_rows.select(*KEY, vector_expr(features).alias("features"))
 
 
 def series_inventory(obs: DataFrame, min_samples: int = params.MIN_SAMPLES) -> DataFrame:
