@@ -40,3 +40,80 @@ def latest(spark: SparkSession, root: str) -> DataFrame:
 
 def training_rows(spark: SparkSession, root: str, as_of=None, lookback_days: int = params.LOOKBACK_DAYS) -> DataFrame:
     return feat.training_window(features(spark, root), as_of_col(as_of), lookback_days)
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB) shared by the jobs' reference queries. The snapshot
+# views are the input tables registered under their own names.
+
+RUN_TIME_SQL = (
+    "CASE WHEN regexp_full_match(ingested_at, "
+    "'[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?(Z|\\+00:00)') "
+    "THEN try_cast(regexp_replace(ingested_at, '(Z|\\+00:00)$', '') AS TIMESTAMP) END"
+)
+
+CURRENT_SNAPSHOTS_CTE = f"""
+parsed AS (
+  SELECT object_key, timezone('UTC', landed_at) AS landed_at, ingested_at, connector, history,
+         {RUN_TIME_SQL} AS ingested_ts
+  FROM snapshots
+),
+cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY object_key ORDER BY ingested_ts DESC, landed_at DESC) AS rn
+    FROM parsed WHERE ingested_ts IS NOT NULL
+  ) WHERE rn = 1
+)"""
+
+OBSERVATIONS_CTE = CURRENT_SNAPSHOTS_CTE + """,
+obs_all AS (
+  SELECT object_key,
+         object_key = 'raw/' || strftime(ingested_ts, '%Y/%m/%d/%H') || '/' || struct_extract(connector, 'id') || '.json' AS key_ok,
+         struct_extract(connector, 'id') AS connector_id,
+         struct_extract(connector, 'schema') AS connector_name,
+         struct_extract(connector, 'sync_frequency') AS sync_frequency,
+         ingested_ts AS sync_time,
+         unnest(map_entries(list_filter(history, lambda h: h.status = 'SUCCESSFUL')[1].data)) AS e
+  FROM cur
+),
+obs AS (
+  SELECT connector_id, connector_name, e.key AS table_name, sync_frequency, sync_time,
+         CAST(coalesce(e.value.rows_updated, e.value.rows_inserted, 0) AS BIGINT) AS rows_updated
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY connector_id, e.key, sync_time ORDER BY key_ok DESC NULLS LAST, object_key) AS rn
+    FROM obs_all
+  ) WHERE rn = 1
+)"""
+
+FEATURES_CTE = OBSERVATIONS_CTE + """,
+win AS (
+  SELECT *,
+    lag(rows_updated, 1) OVER w AS l1, lag(rows_updated, 2) OVER w AS l2, lag(rows_updated, 3) OVER w AS l3,
+    avg(rows_updated) OVER w7 AS m7, stddev_samp(rows_updated) OVER w7 AS s7,
+    min(rows_updated) OVER w7 AS mn7, max(rows_updated) OVER w7 AS mx7,
+    avg(rows_updated) OVER w30 AS m30, stddev_samp(rows_updated) OVER w30 AS s30
+  FROM obs
+  WINDOW w AS (PARTITION BY connector_id, table_name ORDER BY sync_time),
+         w7 AS (PARTITION BY connector_id, table_name ORDER BY sync_time ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING),
+         w30 AS (PARTITION BY connector_id, table_name ORDER BY sync_time ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING)
+),
+features AS (
+  SELECT connector_id, connector_name, table_name, sync_frequency, sync_time, rows_updated,
+    coalesce(l1, 0) AS rows_lag1, coalesce(l2, 0) AS rows_lag2, coalesce(l3, 0) AS rows_lag3,
+    coalesce(rows_updated - l1, 0) AS rows_delta,
+    CASE WHEN l1 > 0 THEN CAST(rows_updated - l1 AS DOUBLE) / l1 * 100 ELSE 0.0 END AS rows_pct_change,
+    coalesce(m7, 0.0) AS rolling_mean_7d, coalesce(s7, 0.0) AS rolling_std_7d,
+    mn7 AS rolling_min_7d, mx7 AS rolling_max_7d,
+    coalesce(m30, 0.0) AS rolling_mean_30d, coalesce(s30, 0.0) AS rolling_std_30d,
+    CASE WHEN s30 IS NOT NULL AND s30 > 0 THEN (rows_updated - m30) / s30 ELSE 0.0 END AS z_score,
+    CAST(dayofweek(sync_time) + 1 AS INTEGER) AS day_of_week,
+    CAST(hour(sync_time) AS INTEGER) AS hour_of_day,
+    CASE WHEN dayofweek(sync_time) IN (0, 6) THEN 1 ELSE 0 END AS is_weekend,
+    CAST(weekofyear(sync_time) AS INTEGER) AS week_of_year
+  FROM win
+),
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY connector_id, table_name ORDER BY sync_time DESC) AS rn FROM features
+  ) WHERE rn = 1
+)"""
