@@ -200,3 +200,80 @@ def replay_backfill(cands: DataFrame, minutes: int = params.SUPPRESS_MINUTES) ->
 def alert_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Rule alerts of every landed hour with suppression replayed across runs."""
     return replay_backfill(backfill_candidates(common.current(spark, root)))
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the deterministic jobs above.
+
+_UNION_COLUMNS = "source, connector_id, connector_name, alert_type, issue, severity, table_name, scored_at, fired_at"
+
+PENDING_ML_ALERTS_SQL = f"""WITH {common.STATUS_CTE}
+SELECT * FROM pending ORDER BY scored_at DESC, connector_id, table_name, sync_time"""
+
+ML_ALERTS_SQL = f"""WITH {common.STATUS_CTE}
+SELECT connector_id, connector_id AS connector_name, table_name, sync_time, scored_at, 'ml_anomaly' AS alert_type,
+       'ml_anomaly' AS issue, 'warning' AS severity, coalesce(alert_reasons, 'ML anomaly detected') AS reason
+FROM pending"""
+
+ALERT_UNION_SQL = f"WITH {common.STATUS_CTE}\nSELECT {_UNION_COLUMNS} FROM union_all"
+
+SUPPRESS_LOGGED_SQL = f"WITH {common.STATUS_CTE}\nSELECT {_UNION_COLUMNS} FROM survivors"
+
+SUPPRESS_IN_BATCH_SQL = f"WITH {common.STATUS_CTE}\nSELECT {_UNION_COLUMNS} FROM fired"
+
+ALERT_DIGEST_SQL = f"""WITH {common.STATUS_CTE},
+c AS (
+  SELECT CAST(count(*) FILTER (WHERE source = 'health') AS BIGINT) AS health_alerts,
+         CAST(count(*) FILTER (WHERE source = 'row') AS BIGINT) AS row_alerts,
+         CAST(count(*) FILTER (WHERE source = 'ml') AS BIGINT) AS ml_alerts,
+         coalesce(bool_or(source <> 'ml' AND severity = 'critical'), false) AS crit
+  FROM union_all
+)
+SELECT health_alerts, row_alerts, ml_alerts, health_alerts + row_alerts + ml_alerts AS total,
+       CASE WHEN health_alerts + row_alerts + ml_alerts = 0 THEN 'green' WHEN crit THEN 'red' ELSE 'amber' END AS status
+FROM c"""
+
+HEALTH_GAUGES_SQL = f"""WITH {common.STATUS_CTE}
+SELECT CAST(count(*) FILTER (WHERE source = 'health' AND issue = 'broken') AS BIGINT) AS broken,
+       CAST(count(*) FILTER (WHERE source = 'health' AND issue = 'delayed') AS BIGINT) AS delayed,
+       CAST(count(*) FILTER (WHERE source = 'health' AND issue = 'paused') AS BIGINT) AS paused
+FROM union_all"""
+
+DISPATCH_COUNTS_SQL = f"""WITH {common.STATUS_CTE},
+a AS (SELECT severity, alert_type, count(*) AS n_all FROM union_all GROUP BY ALL),
+f AS (SELECT severity, alert_type, count(*) AS n_fired FROM fired GROUP BY ALL),
+j AS (SELECT a.severity, a.alert_type, a.n_all, coalesce(f.n_fired, 0) AS n_fired FROM a LEFT JOIN f USING (severity, alert_type))
+SELECT 'fired' AS outcome, severity, alert_type, 'all' AS channel, CAST(n_fired AS BIGINT) AS n FROM j WHERE n_fired > 0
+UNION ALL
+SELECT 'suppressed', severity, alert_type, 'all', CAST(n_all - n_fired AS BIGINT) FROM j WHERE n_all - n_fired > 0"""
+
+ALERT_RUN_SQL = f"""WITH {common.STATUS_CTE}
+SELECT connector_id, connector_name, alert_type, issue, severity, table_name, fired_at FROM fired"""
+
+ALERT_LOG_ROLLUP_SQL = """SELECT connector_id, CAST(timezone('UTC', fired_at) AS DATE) AS day, alert_type, issue,
+       count(*) AS n_rows,
+       count(DISTINCT (coalesce(severity, '\x01'), coalesce(reason, '\x01'), coalesce(details, '\x01'), timezone('UTC', fired_at))) AS n_distinct,
+       count(*) FILTER (WHERE severity = 'critical') AS n_critical,
+       min(timezone('UTC', fired_at)) AS first_fired, max(timezone('UTC', fired_at)) AS last_fired
+FROM alert_log GROUP BY ALL"""
+
+SUPPRESS_REPLAY_SQL = """WITH RECURSIVE
+ordered AS (
+  SELECT id, connector_id, issue, alert_type, timezone('UTC', fired_at) AS fired_at,
+         row_number() OVER (PARTITION BY connector_id, issue, alert_type ORDER BY fired_at, id) AS rn
+  FROM alert_log
+),
+passes(connector_id, issue, alert_type, rn, fired_at) AS (
+  SELECT connector_id, issue, alert_type, rn, fired_at FROM ordered WHERE rn = 1
+  UNION ALL
+  SELECT o.connector_id, o.issue, o.alert_type, o.rn, o.fired_at
+  FROM passes p JOIN ordered o
+    ON o.connector_id = p.connector_id AND o.issue = p.issue AND o.alert_type = p.alert_type
+   AND o.rn = (SELECT min(o2.rn) FROM ordered o2
+               WHERE o2.connector_id = p.connector_id AND o2.issue = p.issue AND o2.alert_type = p.alert_type
+                 AND o2.fired_at > p.fired_at + INTERVAL 60 MINUTE)
+)
+SELECT o.id, o.connector_id, o.issue, o.alert_type, o.fired_at,
+       EXISTS (SELECT 1 FROM passes p WHERE p.connector_id = o.connector_id AND p.issue = o.issue
+               AND p.alert_type = o.alert_type AND p.rn = o.rn) AS passed
+FROM ordered o"""

@@ -74,3 +74,64 @@ def rows_drop(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def rows_spike(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return row_alerts(spark, root, as_of).filter(F.col("issue") == "spike")
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the deterministic jobs above.
+
+CONNECTOR_STATUS_SQL = f"""WITH {common.STATUS_CTE}
+SELECT connector_id, connector_name, sync_state, update_state, paused, sync_frequency, succeeded_at, failed_at, snapshot_time
+FROM status"""
+
+CONNECTOR_STALENESS_SQL = f"""WITH {common.STATUS_CTE}
+SELECT connector_id, success_ts, failure_ts, minutes_since_success, hours_failing FROM stale"""
+
+HEALTH_BROKEN_SQL = f"""WITH {common.STATUS_CTE}
+SELECT connector_id, connector_name, 'connector_health' AS alert_type, 'broken' AS issue, 'critical' AS severity,
+       sync_state, hours_failing, last_success
+FROM flags WHERE is_broken"""
+
+HEALTH_PAUSED_SQL = f"""WITH {common.STATUS_CTE}
+SELECT connector_id, connector_name, 'connector_health' AS alert_type, 'paused' AS issue, 'warning' AS severity, last_success
+FROM flags WHERE is_paused"""
+
+HEALTH_RESCHEDULED_SQL = f"""WITH {common.STATUS_CTE}
+SELECT connector_id, connector_name, 'connector_health' AS alert_type, 'rescheduled' AS issue, 'warning' AS severity, last_success
+FROM flags WHERE is_rescheduled"""
+
+HEALTH_DELAYED_SQL = f"""WITH {common.STATUS_CTE}
+SELECT connector_id, connector_name, 'connector_health' AS alert_type, 'delayed' AS issue, 'warning' AS severity,
+       minutes_since_success AS minutes_elapsed, sync_frequency
+FROM flags WHERE is_delayed"""
+
+GROUP_HEALTH_SUMMARY_SQL = f"""WITH {common.STATUS_CTE},
+per_group AS (
+  SELECT group_id, count(*) AS connectors, sum(CAST(is_broken AS INTEGER)) AS broken, sum(CAST(is_paused AS INTEGER)) AS paused,
+         sum(CAST(is_rescheduled AS INTEGER)) AS rescheduled, sum(CAST(is_delayed AS INTEGER)) AS delayed
+  FROM flags GROUP BY group_id
+)
+SELECT g.group_id, g.name, CAST(coalesce(p.connectors, 0) AS BIGINT) AS connectors, CAST(coalesce(p.broken, 0) AS BIGINT) AS broken,
+       CAST(coalesce(p.paused, 0) AS BIGINT) AS paused, CAST(coalesce(p.rescheduled, 0) AS BIGINT) AS rescheduled,
+       CAST(coalesce(p.delayed, 0) AS BIGINT) AS delayed
+FROM connector_groups g LEFT JOIN per_group p ON p.group_id = g.group_id
+UNION ALL
+SELECT NULL, NULL, CAST(sum(connectors) AS BIGINT), CAST(sum(broken) AS BIGINT), CAST(sum(paused) AS BIGINT),
+       CAST(sum(rescheduled) AS BIGINT), CAST(sum(delayed) AS BIGINT)
+FROM per_group p WHERE p.group_id IS NULL OR p.group_id NOT IN (SELECT group_id FROM connector_groups)
+HAVING count(*) > 0"""
+
+LAST_TWO_SYNCS_SQL = f"""WITH {common.STATUS_CTE}
+SELECT connector_id, CAST(rank AS INTEGER) AS rank, CAST(pos AS INTEGER) AS history_pos, CAST(cardinality(item.data) AS INTEGER) AS n_tables
+FROM ranked WHERE n_usable >= 2 AND rank <= 2"""
+
+SYNC_PAIR_ALIGN_SQL = f"""WITH {common.STATUS_CTE}
+SELECT connector_id, table_name, previous_rows, current_rows FROM aligned"""
+
+ROWS_ZERO_SQL = f"""WITH {common.STATUS_CTE}
+SELECT * FROM row_alerts_sev WHERE issue = 'zero'"""
+
+ROWS_DROP_SQL = f"""WITH {common.STATUS_CTE}
+SELECT * FROM row_alerts_sev WHERE issue = 'drop'"""
+
+ROWS_SPIKE_SQL = f"""WITH {common.STATUS_CTE}
+SELECT * FROM row_alerts_sev WHERE issue = 'spike'"""
