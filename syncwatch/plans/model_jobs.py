@@ -279,3 +279,127 @@ def forecast_check(spark: SparkSession, root: str) -> DataFrame:
 def model_gauges(spark: SparkSession, root: str) -> DataFrame:
     common.prepare(spark)
     return predictions.model_gauges(tables.ml_predictions(spark, root))
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the deterministic jobs above.
+
+_WINDOW_CTE = common.FEATURES_CTE + """,
+tw AS (SELECT * FROM features WHERE sync_time >= TIMESTAMP '2025-04-01 00:00:00' - INTERVAL 90 DAY),
+totals AS (
+  SELECT connector_id, sync_time, CAST(coalesce(sum(rows_updated), 0) AS BIGINT) AS total_rows FROM tw GROUP BY ALL
+),
+gate AS (
+  SELECT 'anomaly' AS model_type, connector_id, table_name, count(*) AS n_rows, count(*) >= 30 AS eligible FROM tw GROUP BY ALL
+  UNION ALL
+  SELECT 'forecast', connector_id, CAST(NULL AS VARCHAR), count(*) FILTER (WHERE sync_time IS NOT NULL AND total_rows IS NOT NULL),
+         count(*) FILTER (WHERE sync_time IS NOT NULL AND total_rows IS NOT NULL) >= 30
+  FROM totals GROUP BY connector_id
+)"""
+
+CONNECTOR_TOTALS_SQL = f"WITH {_WINDOW_CTE}\nSELECT * FROM totals"
+
+TRAINING_GATE_SQL = f"WITH {_WINDOW_CTE}\nSELECT model_type, connector_id, table_name, CAST(n_rows AS BIGINT) AS n_rows, eligible FROM gate"
+
+TRAINING_SUMMARY_SQL = f"""WITH {_WINDOW_CTE},
+t AS (SELECT * FROM (VALUES ('anomaly'), ('forecast')) v(model_type)),
+c AS (
+  SELECT t.model_type, CAST(count(g.model_type) FILTER (WHERE g.eligible) AS BIGINT) AS trained,
+         CAST(count(g.model_type) FILTER (WHERE NOT g.eligible) AS BIGINT) AS skipped
+  FROM t LEFT JOIN gate g USING (model_type) GROUP BY t.model_type
+)
+SELECT model_type, trained, skipped, (SELECT sum(trained) FROM c) = 0 AS run_failed FROM c"""
+
+STANDARDIZE_FEATURES_SQL = f"""WITH {_WINDOW_CTE},
+v AS (
+  SELECT connector_id, table_name,
+         [CAST(rows_updated AS DOUBLE), rows_pct_change, z_score, rolling_mean_7d, rolling_std_7d, rolling_mean_30d,
+          rolling_std_30d, CAST(rows_lag1 AS DOUBLE), CAST(rows_lag2 AS DOUBLE), CAST(rows_lag3 AS DOUBLE),
+          CAST(day_of_week AS DOUBLE), CAST(hour_of_day AS DOUBLE), CAST(is_weekend AS DOUBLE)] AS f
+  FROM tw
+),
+e AS (SELECT connector_id, table_name, unnest(f) AS value, generate_subscripts(f, 1) - 1 AS position FROM v),
+s AS (
+  SELECT connector_id, table_name, position, count(*) AS n, avg(value) AS mean, stddev_pop(value) AS sd FROM e GROUP BY ALL
+)
+SELECT connector_id, table_name, CAST(position AS INTEGER) AS position,
+       ['rows_updated', 'rows_pct_change', 'z_score', 'rolling_mean_7d', 'rolling_std_7d', 'rolling_mean_30d',
+        'rolling_std_30d', 'rows_lag1', 'rows_lag2', 'rows_lag3', 'day_of_week', 'hour_of_day', 'is_weekend'][position + 1] AS feature,
+       mean, CASE WHEN sd = 0 THEN 1.0 ELSE sd END AS scale
+FROM s WHERE n >= 30"""
+
+FORECAST_CHECK_SQL = """SELECT connector_id, table_name, timezone('UTC', sync_time) AS sync_time,
+       CAST(coalesce(rows_updated, 0) AS BIGINT) AS actual,
+       CASE WHEN forecast_value > 0 THEN (coalesce(rows_updated, 0) - forecast_value) / forecast_value * 100 ELSE 0.0 END AS deviation_pct,
+       coalesce(rows_updated, 0) < forecast_lower OR coalesce(rows_updated, 0) > forecast_upper AS outside_bounds
+FROM ml_predictions
+WHERE forecast_value IS NOT NULL AND forecast_lower IS NOT NULL AND forecast_upper IS NOT NULL"""
+
+MODEL_GAUGES_SQL = """WITH p AS (
+  SELECT connector_id, table_name, timezone('UTC', sync_time) AS sync_time, timezone('UTC', scored_at) AS scored_at,
+         rows_updated, anomaly_score, forecast_value FROM ml_predictions
+),
+series AS (
+  SELECT connector_id, table_name,
+         arg_max(anomaly_score, (scored_at, sync_time)) FILTER (WHERE anomaly_score IS NOT NULL) AS latest_score
+  FROM p GROUP BY ALL
+),
+fc AS (
+  SELECT connector_id,
+         arg_max(CASE WHEN forecast_value > 0 THEN (coalesce(rows_updated, 0) - forecast_value) / forecast_value * 100 ELSE 0.0 END,
+                 (scored_at, table_name, sync_time)) AS dev
+  FROM p WHERE forecast_value IS NOT NULL GROUP BY connector_id
+)
+SELECT s.connector_id, s.table_name, s.latest_score, f.dev AS connector_deviation_pct
+FROM series s LEFT JOIN fc f USING (connector_id)"""
+
+PREDICTIONS_ASSEMBLE_SQL = f"""WITH {common.FEATURES_CTE},
+s AS (
+  SELECT connector_id, table_name, sync_time, rows_updated, 0.15 - abs(z_score) / 10 AS anomaly_score,
+         rolling_mean_30d AS forecast_value, rolling_mean_30d - 2 * rolling_std_30d AS forecast_lower,
+         rolling_mean_30d + 2 * rolling_std_30d AS forecast_upper
+  FROM latest
+),
+v AS (
+  SELECT *, anomaly_score < 0 AS is_anomaly, least(1.0, greatest(0.0, 0.5 - anomaly_score)) AS confidence,
+         rows_updated < forecast_lower OR rows_updated > forecast_upper AS outside_bounds
+  FROM s
+)
+SELECT connector_id, table_name, sync_time, rows_updated, anomaly_score, is_anomaly, confidence, forecast_value,
+       forecast_lower, forecast_upper, outside_bounds, is_anomaly OR outside_bounds AS is_alert,
+       list_filter([CASE WHEN is_anomaly THEN 'anomaly' END, CASE WHEN outside_bounds THEN 'forecast' END], lambda x: x IS NOT NULL) AS reasons
+FROM v"""
+
+PREDICTION_UPSERT_SQL = """WITH stored AS (
+  SELECT id, connector_id, table_name, timezone('UTC', sync_time) AS sync_time, timezone('UTC', scored_at) AS scored_at,
+         rows_updated, anomaly_score, is_anomaly, forecast_value, forecast_lower, forecast_upper, alert_reasons, alerted,
+         timezone('UTC', created_at) AS created_at
+  FROM ml_predictions
+),
+newest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY connector_id, table_name ORDER BY sync_time DESC) AS rn FROM stored
+  ) WHERE rn = 1
+),
+batch AS (
+  SELECT connector_id, table_name, sync_time + INTERVAL (k) HOUR AS sync_time, TIMESTAMP '2025-04-01 00:00:00' AS scored_at,
+         -anomaly_score AS anomaly_score, coalesce(-anomaly_score < 0, false) AS is_anomaly
+  FROM newest, (VALUES (0), (1)) v(k)
+)
+SELECT s.id, s.connector_id, s.table_name, s.sync_time,
+       CASE WHEN b.connector_id IS NOT NULL THEN b.scored_at ELSE s.scored_at END AS scored_at,
+       s.rows_updated,
+       CASE WHEN b.connector_id IS NOT NULL THEN b.anomaly_score ELSE s.anomaly_score END AS anomaly_score,
+       CASE WHEN b.connector_id IS NOT NULL THEN b.is_anomaly ELSE s.is_anomaly END AS is_anomaly,
+       CASE WHEN b.connector_id IS NOT NULL THEN NULL ELSE s.forecast_value END AS forecast_value,
+       CASE WHEN b.connector_id IS NOT NULL THEN NULL ELSE s.forecast_lower END AS forecast_lower,
+       CASE WHEN b.connector_id IS NOT NULL THEN NULL ELSE s.forecast_upper END AS forecast_upper,
+       CASE WHEN b.connector_id IS NOT NULL THEN '[]' ELSE s.alert_reasons END AS alert_reasons,
+       s.alerted, s.created_at
+FROM stored s LEFT JOIN batch b USING (connector_id, table_name, sync_time)
+UNION ALL
+SELECT NULL, b.connector_id, b.table_name, b.sync_time, b.scored_at, 0, b.anomaly_score, b.is_anomaly, NULL, NULL, NULL, '[]',
+       false, TIMESTAMP '2025-04-01 00:00:00'
+FROM batch b WHERE NOT EXISTS (
+  SELECT 1 FROM stored s WHERE s.connector_id = b.connector_id AND s.table_name = b.table_name AND s.sync_time = b.sync_time
+)"""

@@ -45,14 +45,14 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, _dt.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict(recursive=True))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict(recursive=True))
     return v
 
 
@@ -79,4 +79,4 @@ def assert_same(spark_df, con, sql: str, ordered: bool = False) -> None:
         expected = sorted(expected, key=_key)
     assert len(got) == len(expected), (len(got), len(expected))
     for a, b in zip(got, expected):
-        assert a == b, (a, b)
+        assert a == b, (str(a)[:600], str(b)[:600])
