@@ -129,9 +129,11 @@ def latest_features(features: DataFrame) -> DataFrame:
 def furthest_from_history(latest: DataFrame, k: int = 20) -> DataFrame:
     """The k series whose latest count is furthest from their recent history (|z| descending).
 
-    A top-k: each partition keeps its k best before one small merge.
+    A top-k: each partition keeps its k best before one small merge. Scores are
+    compared at 9 decimals so that floating-point noise in the deviation cannot
+    reorder series whose scores are equal; those are ordered by name.
     """
-    order = [F.abs("z_score").desc(), F.col("connector_id").asc(), F.col("table_name").asc()]
+    order = [F.round(F.abs("z_score"), 9).desc(), F.col("connector_id").asc(), F.col("table_name").asc()]
     top = latest.orderBy(*order).limit(k)
     w = Window.orderBy(*order)
     return top.select(

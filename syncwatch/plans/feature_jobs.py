@@ -173,9 +173,9 @@ MODEL_INPUT_SQL_COLUMNS = (
 LATEST_FEATURES_SQL = f"WITH {common.FEATURES_CTE}\nSELECT {MODEL_INPUT_SQL_COLUMNS} FROM latest"
 
 FURTHEST_FROM_HISTORY_SQL = f"""WITH {common.FEATURES_CTE}
-SELECT CAST(row_number() OVER (ORDER BY abs(z_score) DESC, connector_id, table_name) AS INTEGER) AS rank,
+SELECT CAST(row_number() OVER (ORDER BY round(abs(z_score), 9) DESC, connector_id, table_name) AS INTEGER) AS rank,
        connector_id, table_name, sync_time, rows_updated, rolling_mean_30d, z_score
-FROM latest ORDER BY abs(z_score) DESC, connector_id, table_name LIMIT 20"""
+FROM latest ORDER BY round(abs(z_score), 9) DESC, connector_id, table_name LIMIT 20"""
 
 TRAINING_WINDOW_SQL = f"""WITH {common.FEATURES_CTE}
 SELECT {MODEL_INPUT_SQL_COLUMNS} FROM features WHERE sync_time >= TIMESTAMP '2025-04-01 00:00:00' - INTERVAL 90 DAY"""
