@@ -162,7 +162,7 @@ def _fold_partitions(key_cols: Sequence[str], time_col: str, window_micros: int)
                 if last_pass is None or t > last_pass + window_micros:
                     out[i] = True
                     last_pass = t
-            yield pdf.assign(passed=out)
+            yield pdf.assign(_pass=out)
 
     return fold
 
@@ -174,28 +174,68 @@ def replay_passes(
     order_cols: Sequence = (),
     minutes: int = params.SUPPRESS_MINUTES,
 ) -> DataFrame:
-    """Adds ``passed``: one-window suppression replayed per key in a given order.
-
-    Within a key, rows are visited in ``order_cols`` order (default: time). A row
-    passes when the key has no passed row yet or its time is more than the window
-    after the last passed row's time; suppressed rows do not extend the window.
-    The fold is sequential per key: rows are hash-partitioned by key, sorted within
-    the partition (the sort spills), and folded in one streaming pass over Arrow
-    batches that keeps only the current key's last passed time.
+    """Adds ``passed``: one-window suppression replayed per key in time order.
+
+    Within a key, rows are visited by time, ties by ``order_cols``. A row passes
+    when the key has no passed row yet or its time is more than the window after
+    the last passed row's time; suppressed rows do not extend the window.
+
+    The fold is sequential, so the work is cut into independent pieces first:
+
+    1. Only the first row per (key, time) can pass (a later one at the same time
+       is never more than the window after it), so the fold runs on those
+       representatives; the rest are suppressed without further work.
+    2. A representative more than the window after the previous one of its key
+       always passes, so it starts a *session*; sessions are independent. The
+       previous time is found inside (key, window bucket) partitions plus the
+       previous bucket's maximum, and session starts are carried across buckets
+       through a per-(key, bucket) aggregate, so no step groups a whole key.
+    3. Each session is folded in one streaming pass over rows sorted within
+       (key, session) partitions, keeping only the last passed time.
+
+    A hot key is thereby spread over tasks by its quiet gaps; a session holds at
+    most one row per distinct time.
     """
-    order = list(order_cols) if order_cols else [F.col(time_col)]
-    staged = df.withColumn("_t_micros", F.unix_micros(F.col(time_col)))
-    out_schema = T.StructType(staged.schema.fields + [T.StructField("passed", T.BooleanType(), False)])
-    sorted_parts = staged.repartition(*key_cols).sortWithinPartitions(*[F.col(c) for c in key_cols], *order)
-    folded = sorted_parts.mapInPandas(_fold_partitions(list(key_cols), "_t_micros", int(minutes) * 60_000_000), out_schema)
-    return folded.drop("_t_micros")
+    w_micros = int(minutes) * 60_000_000
+    ties = list(order_cols) if order_cols else []
+    t = F.unix_micros(F.col(time_col))
+    staged = df.withColumn("_t", t).withColumn("_b", F.floor(F.col("_t") / F.lit(w_micros)))
+    at_time = Window.partitionBy(*key_cols, "_t").orderBy(*(ties or [F.col("_t")]))
+    ranked = staged.withColumn("_rank", F.row_number().over(at_time))
+    reps = ranked.filter(F.col("_rank") == 1).select(*key_cols, "_t", "_b")
+
+    in_bucket = Window.partitionBy(*key_cols, "_b").orderBy("_t")
+    with_prev = reps.withColumn("_prev_in", F.lag("_t").over(in_bucket))
+    bucket_max = reps.groupBy(*key_cols, "_b").agg(F.max("_t").alias("_prev_bucket")).withColumn("_b", F.col("_b") + 1)
+    with_prev = with_prev.join(bucket_max, [*key_cols, "_b"], "left")
+    prev = F.coalesce(F.col("_prev_in"), F.col("_prev_bucket"))
+    with_gap = with_prev.withColumn("_start", F.when(prev.isNull() | (F.col("_t") - prev > F.lit(w_micros)), F.col("_t")))
+
+    starts_in = F.max("_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
+    with_run = with_gap.withColumn("_start_in", starts_in)
+    per_bucket = with_gap.groupBy(*key_cols, "_b").agg(F.max("_start").alias("_gmax"))
+    carry_w = Window.partitionBy(*key_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.withColumn("_carry", F.max("_gmax").over(carry_w)).select(*key_cols, "_b", "_carry")
+    sessions = with_run.join(carried, [*key_cols, "_b"], "left").withColumn(
+        "_session", F.coalesce(F.col("_start_in"), F.col("_carry"))
+    )
+
+    fold_in = sessions.select(*key_cols, "_session", "_t")
+    out_schema = T.StructType(fold_in.schema.fields + [T.StructField("_pass", T.BooleanType(), False)])
+    folded = (
+        fold_in.repartition(*key_cols, "_session")
+        .sortWithinPartitions(*key_cols, "_session", "_t")
+        .mapInPandas(_fold_partitions(list(key_cols) + ["_session"], "_t", w_micros), out_schema)
+        .drop("_session")
+    )
+    marked = ranked.join(folded, [*key_cols, "_t"], "left")
+    passed = (F.col("_rank") == 1) & F.coalesce(F.col("_pass"), F.lit(False))
+    return marked.withColumn("passed", passed).drop("_t", "_b", "_rank", "_pass")
 
 
 def suppress_replay(log: DataFrame, minutes: int = params.SUPPRESS_MINUTES) -> DataFrame:
     """Marks which logged alerts would have passed a replay of one-window suppression."""
-    marked = replay_passes(
-        log.select("id", *KEY, "fired_at"), KEY, "fired_at", [F.col("fired_at"), F.col("id")], minutes
-    )
+    marked = replay_passes(log.select("id", *KEY, "fired_at"), KEY, "fired_at", [F.col("id")], minutes)
     return marked.select("id", "connector_id", "issue", "alert_type", "fired_at", "passed")
 
 

@@ -190,8 +190,7 @@ def backfill_candidates(current: DataFrame) -> DataFrame:
 
 
 def replay_backfill(cands: DataFrame, minutes: int = params.SUPPRESS_MINUTES) -> DataFrame:
-    order = [F.col("run_time")] + alerts.batch_order()
-    marked = alerts.replay_passes(cands, alerts.KEY, "run_time", order, minutes)
+    marked = alerts.replay_passes(cands, alerts.KEY, "run_time", alerts.batch_order(), minutes)
     return marked.filter("passed").select(
         F.col("run_time").alias("fired_at"), "connector_id", "alert_type", "issue", "severity", "table_name"
     )

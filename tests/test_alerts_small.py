@@ -116,3 +116,28 @@ def test_forecast_bound_is_inside(spark):
     got = {r["sync_time"]: r for r in predictions.forecast_check(p).collect()}
     assert got[T0]["outside_bounds"] is False and got[T0]["deviation_pct"] == 25.0
     assert got[T0 + _dt.timedelta(hours=1)]["actual"] == 0 and got[T0 + _dt.timedelta(hours=1)]["outside_bounds"] is True
+
+
+def test_replay_matches_sequential_fold_on_random_log(spark):
+    import random
+
+    rng = random.Random(7)
+    rows, i = [], 0
+    for key in ["hot", "a", "b"]:
+        t = T0
+        n = 600 if key == "hot" else 40
+        for _ in range(n):
+            # made-up fire times: bursts, repeats at the same time, and quiet gaps
+            t = t + _dt.timedelta(minutes=rng.choice([0, 0, 5, 30, 59, 60, 61, 90, 200]))
+            rows.append({"id": i, "connector_id": key, "issue": "drop", "alert_type": "row_anomaly", "fired_at": t})
+            i += 1
+    rng.shuffle(rows)
+    got = {r["id"]: r["passed"] for r in alerts.suppress_replay(_log(spark, rows)).collect()}
+    expected, last = {}, {}
+    for r in sorted(rows, key=lambda r: (r["connector_id"], r["fired_at"], r["id"])):
+        k = r["connector_id"]
+        ok = k not in last or r["fired_at"] > last[k] + _dt.timedelta(minutes=60)
+        expected[r["id"]] = ok
+        if ok:
+            last[k] = r["fired_at"]
+    assert got == expected
