@@ -66,27 +66,15 @@ def _typed_null(name: str, dtype: str) -> Column:
     return F.lit(None).cast(dtype).alias(name)
 
 
-def candidates(health: DataFrame, rows: DataFrame, ml: DataFrame, fired_at: Column) -> DataFrame:
-    """All candidate alerts of one run: health, then row, then model alerts, duplicates kept.
+def candidates(rules: DataFrame, ml: DataFrame, fired_at: Column) -> DataFrame:
+    """All candidate alerts of one run: rule alerts (health, then row) and model alerts.
 
-    Carries ``reason`` and ``details`` (JSON) besides the union's columns.
+    ``rules`` comes from ``rules.rule_candidates``; duplicates are kept. Carries
+    ``reason`` and ``details`` (JSON) besides the union's columns.
     """
-    h = health.select(
-        F.lit("health").alias("source"),
-        "connector_id",
-        "connector_name",
-        "alert_type",
-        "issue",
-        "severity",
-        _typed_null("table_name", "string"),
-        _typed_null("scored_at", "timestamp"),
-        fired_at.alias("fired_at"),
-        text.health_reason().alias("reason"),
-        text.health_details().alias("details"),
-        F.lit(1).alias("_src"),
-    )
-    r = rows.select(
-        F.lit("row").alias("source"),
+    src_order = F.when(F.col("source") == "health", F.lit(1)).otherwise(F.lit(2))
+    r = rules.select(
+        "source",
         "connector_id",
         "connector_name",
         "alert_type",
@@ -95,9 +83,9 @@ def candidates(health: DataFrame, rows: DataFrame, ml: DataFrame, fired_at: Colu
         "table_name",
         _typed_null("scored_at", "timestamp"),
         fired_at.alias("fired_at"),
-        text.row_reason().alias("reason"),
-        text.row_details().alias("details"),
-        F.lit(2).alias("_src"),
+        F.when(F.col("source") == "health", text.health_reason()).otherwise(text.row_reason()).alias("reason"),
+        F.when(F.col("source") == "health", text.health_details()).otherwise(text.row_details()).alias("details"),
+        src_order.alias("_src"),
     )
     m = ml.select(
         F.lit("ml").alias("source"),
@@ -113,7 +101,7 @@ def candidates(health: DataFrame, rows: DataFrame, ml: DataFrame, fired_at: Colu
         F.to_json(F.struct("connector_id", "table_name", "sync_time", "scored_at")).alias("details"),
         F.lit(3).alias("_src"),
     )
-    return h.unionByName(r).unionByName(m)
+    return r.unionByName(m)
 
 
 def alert_union(cands: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def last_two_syncs(newest: DataFrame, depth: int = params.HISTORY_DEPTH_RULES) -
     )
 
 
-def _side(stats: Column) -> Column:
+def side(stats: Column) -> Column:
     """A table's count on one side: rows_updated if non-zero, else rows_inserted if non-zero, else 0."""
     up = stats["rows_updated"]
     ins = stats["rows_inserted"]
@@ -68,8 +68,8 @@ def sync_pair_align(newest: DataFrame, depth: int = params.HISTORY_DEPTH_RULES,
         "connector_id",
         "connector_name",
         "table_name",
-        F.coalesce(_side(F.try_element_at("_prev", F.col("table_name"))), F.lit(0)).cast("long").alias("previous_rows"),
-        F.coalesce(_side(F.try_element_at("_cur", F.col("table_name"))), F.lit(0)).cast("long").alias("current_rows"),
+        F.coalesce(side(F.try_element_at("_prev", F.col("table_name"))), F.lit(0)).cast("long").alias("previous_rows"),
+        F.coalesce(side(F.try_element_at("_cur", F.col("table_name"))), F.lit(0)).cast("long").alias("current_rows"),
     )
 
 
@@ -80,32 +80,42 @@ def pct_change() -> Column:
     )
 
 
-def row_candidates(
-    pairs: DataFrame,
+def issue_expr(
     drop_pct: float = params.DROP_THRESHOLD_PCT,
     spike_pct: float = params.SPIKE_THRESHOLD_PCT,
-    critical_pct: float = params.CRITICAL_DROP_PCT,
     zero_rule: bool = params.ZERO_RULE,
-    extra=(),
-) -> DataFrame:
-    """The zero / drop / spike chain over aligned pairs; pairs with previous 0 never alert."""
+) -> Column:
+    """The zero / drop / spike chain over previous_rows and current_rows; previous 0 never alerts."""
     pct = F.when(F.col("previous_rows") != 0, pct_change())
     zero = F.lit(bool(zero_rule)) & (F.col("current_rows") == 0) & (F.col("previous_rows") > 0)
-    issue = (
-        F.when(F.col("previous_rows") == 0, F.lit(None))
+    return (
+        F.when(F.col("previous_rows") == 0, F.lit(None).cast("string"))
         .when(zero, F.lit("zero"))
         .when(pct <= -float(drop_pct), F.lit("drop"))
         .when(pct >= float(spike_pct), F.lit("spike"))
     )
-    severity = (
+
+
+def severity_expr(critical_pct: float = params.CRITICAL_DROP_PCT) -> Column:
+    """Zero is critical; a drop of at least ``critical_pct`` is critical; the rest warn."""
+    return (
         F.when(F.col("issue") == "zero", F.lit("critical"))
         .when((F.col("issue") == "drop") & (F.abs(F.col("pct_change")) >= float(critical_pct)), F.lit("critical"))
         .otherwise(F.lit("warning"))
     )
-    staged = pairs.withColumn("issue", issue).filter(F.col("issue").isNotNull())
-    staged = staged.withColumn(
-        "pct_change", F.when(F.col("issue") == "zero", F.lit(-100.0)).otherwise(pct_change())
-    )
+
+
+def row_candidates(
+    pairs: DataFrame,
+    drop_pct: float = params.DROP_THRESHOLD_PCT,
+    spike_pct: float = params.SPIKE_THRESHOLD_PCT,
+    critical_pct: float = params.CRITICAL_DROP_PCT,
+    zero_rule: bool = params.ZERO_RULE,
+    extra=(),
+) -> DataFrame:
+    """Row-volume alerts over aligned pairs."""
+    staged = pairs.withColumn("issue", issue_expr(drop_pct, spike_pct, zero_rule)).filter(F.col("issue").isNotNull())
+    staged = staged.withColumn("pct_change", F.when(F.col("issue") == "zero", F.lit(-100.0)).otherwise(pct_change()))
     return staged.select(
         *extra,
         "connector_id",
@@ -113,7 +123,7 @@ def row_candidates(
         "table_name",
         F.lit(ROW).alias("alert_type"),
         "issue",
-        severity.alias("severity"),
+        severity_expr(critical_pct).alias("severity"),
         "previous_rows",
         "current_rows",
         "pct_change",

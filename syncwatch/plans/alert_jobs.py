@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from syncwatch import params, schemas
-from syncwatch.operators import alerts, health, outbox, rowrules
+from syncwatch.operators import alerts, outbox, rules
 from syncwatch.plans import common
 from syncwatch.plans.health_jobs import newest, stale_status
 from syncwatch.session import fresh_dir
@@ -19,11 +19,9 @@ RUN_COLUMNS = ("connector_id", "connector_name", "alert_type", "issue", "severit
 def rule_candidates(current: DataFrame, predictions: DataFrame, as_of) -> DataFrame:
     """Health, row and model candidates of one run at ``as_of`` (a timestamp column)."""
     newest_rows = snap.newest_per_connector(current, as_of)
-    stale = health.with_staleness(health.connector_status(newest_rows), as_of)
-    h = health.health_candidates(stale, as_of)
-    r = rowrules.row_candidates(rowrules.sync_pair_align(newest_rows))
+    r = rules.rule_candidates(newest_rows, as_of)
     m = alerts.ml_alerts(alerts.pending_ml_alerts(predictions, as_of))
-    return alerts.candidates(h, r, m, as_of)
+    return alerts.candidates(r, m, as_of)
 
 
 def _candidates(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -178,15 +176,10 @@ def backfill_candidates(current: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("run_time", F.col("connector.id")).orderBy(key_ok.desc_nulls_last(), F.col("object_key"))
     per_run = with_hour.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).drop("_pick")
-    rt = F.col("run_time")
-    stale = health.with_staleness(health.connector_status(per_run, extra=["run_time"]), rt)
-    h = health.health_candidates(stale, rt, extra=["run_time"]).select(
-        "run_time", "connector_id", "alert_type", "issue", "severity", F.lit(None).cast("string").alias("table_name")
+    cands = rules.rule_candidates(per_run, F.col("run_time"), extra=["run_time"])
+    return cands.select("run_time", "connector_id", "alert_type", "issue", "severity", "table_name").withColumn(
+        "scored_at", F.lit(None).cast("timestamp")
     )
-    r = rowrules.row_candidates(rowrules.sync_pair_align(per_run, extra=["run_time"]), extra=["run_time"]).select(
-        "run_time", "connector_id", "alert_type", "issue", "severity", "table_name"
-    )
-    return h.unionByName(r).withColumn("scored_at", F.lit(None).cast("timestamp"))
 
 
 def replay_backfill(cands: DataFrame, minutes: int = params.SUPPRESS_MINUTES) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from syncwatch import params, schemas
 from syncwatch.functions import text
-from syncwatch.operators import health, rowrules
+from syncwatch.operators import rules
 from syncwatch.session import fresh_dir, use_utc
 from syncwatch.sources import snapshots as snap
 from syncwatch.sources import stores
@@ -54,30 +54,7 @@ def object_candidates(rows: DataFrame) -> DataFrame:
     """The seven rule alerts of each landed object, evaluated at its own run time."""
     t = F.col("ingested_ts")
     usable = snap.with_run_time(rows).filter(F.col("ingested_ts").isNotNull())
-    stale = health.with_staleness(health.connector_status(usable, extra=CARRY), t)
-    h = health.health_candidates(stale, t, extra=CARRY).select(
-        *CARRY,
-        "connector_id",
-        "connector_name",
-        "alert_type",
-        "issue",
-        "severity",
-        F.lit(None).cast("string").alias("table_name"),
-        text.health_reason().alias("reason"),
-        text.health_details().alias("details"),
-    )
-    r = rowrules.row_candidates(rowrules.sync_pair_align(usable, extra=CARRY), extra=CARRY).select(
-        *CARRY,
-        "connector_id",
-        "connector_name",
-        "alert_type",
-        "issue",
-        "severity",
-        "table_name",
-        text.row_reason().alias("reason"),
-        text.row_details().alias("details"),
-    )
-    u = h.unionByName(r)
+    u = rules.rule_candidates(usable, t, extra=CARRY)
     return u.select(
         "connector_id",
         "issue",
@@ -89,8 +66,8 @@ def object_candidates(rows: DataFrame) -> DataFrame:
         "object_key",
         "landed_at",
         "ingested_at",
-        "reason",
-        "details",
+        F.when(F.col("source") == "health", text.health_reason()).otherwise(text.row_reason()).alias("reason"),
+        F.when(F.col("source") == "health", text.health_details()).otherwise(text.row_details()).alias("details"),
         F.when(F.col("severity") == "critical", F.lit(0)).otherwise(F.lit(1)).alias("_sev"),
     )
 
