@@ -110,16 +110,30 @@ def forecast_horizon(spark: SparkSession, root: str, as_of=None, hours: int = pa
     return forecast.horizon(models, hours)
 
 
-def _latest_vectors(spark: SparkSession, root: str) -> DataFrame:
-    """Each series' newest feature row with its model vector (the same vector training uses)."""
-    return common.latest(spark, root).withColumn("features", feat.vector_expr())
+def _features_once(spark: SparkSession, root: str, run: str) -> DataFrame:
+    """The feature table computed once and written under the run folder.
+
+    Jobs that read features several times (training window, totals, latest rows)
+    read this copy instead of recomputing the windows from the snapshots.
+    """
+    return stores.materialize(spark, common.features(spark, root), f"{run}/features")
+
+
+def _window_of(features: DataFrame, as_of=None) -> DataFrame:
+    return feat.training_window(features, common.as_of_col(as_of))
+
+
+def _latest_vectors_of(features: DataFrame) -> DataFrame:
+    return feat.latest_features(features).withColumn("features", feat.vector_expr())
 
 
 def anomaly_score(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Scores each series' latest row with a forest fitted on its training window."""
-    store = ModelStore(spark, fresh_dir(spark, "models"))
-    models = store.save_anomaly(fit_anomaly_models(_window(spark, root, as_of)))
-    scored = anomaly.score(_latest_vectors(spark, root), models)
+    run = fresh_dir(spark, "anomaly_score")
+    features = _features_once(spark, root, run)
+    store = ModelStore(spark, f"{run}/models")
+    models = store.save_anomaly(fit_anomaly_models(_window_of(features, as_of)))
+    scored = anomaly.score(_latest_vectors_of(features), models)
     return scored.select(
         "connector_id", "table_name", "sync_time", "rows_updated", "anomaly_score", "is_anomaly", "confidence", "threshold"
     )
@@ -127,8 +141,9 @@ def anomaly_score(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def model_training(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Daily training job: window, gate, both model families into the model store, summary."""
-    w = _window(spark, root, as_of)
-    store = ModelStore(spark, fresh_dir(spark, "models"))
+    run = fresh_dir(spark, "model_training")
+    w = _window_of(_features_once(spark, root, run), as_of)
+    store = ModelStore(spark, f"{run}/models")
     a, f = train_models(spark, w, store)
     gate = training.training_gate(w, training.connector_totals(w))
     summary = training.training_summary(gate)
@@ -204,9 +219,10 @@ def _batch_rows(scored: DataFrame, as_of) -> DataFrame:
 def prediction_run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Hourly scoring: latest row per series, both models, verdicts, upsert; returns the scored rows."""
     run = fresh_dir(spark, "prediction_run")
+    features = _features_once(spark, root, run)
     store = ModelStore(spark, f"{run}/models")
-    a, f = train_models(spark, _window(spark, root, as_of), store)
-    scored = stores.materialize(spark, score_latest(_latest_vectors(spark, root), a, f), f"{run}/scored")
+    a, f = train_models(spark, _window_of(features, as_of), store)
+    scored = stores.materialize(spark, score_latest(_latest_vectors_of(features), a, f), f"{run}/scored")
     upsert_into(spark, _stored_predictions(spark, root, f"{run}/predictions"), _batch_rows(scored, as_of), as_of)
     return scored.select(
         "connector_id",

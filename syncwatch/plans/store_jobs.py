@@ -27,8 +27,9 @@ def build(spark: SparkSession, snapshots: DataFrame, store: FeatureStore) -> Dat
     common.prepare(spark)
     rows = feat.feature_table(obs_ops.observations(snap.current_snapshots(snapshots)))
     store.overwrite_all(rows)
-    store.partition_counts().write.mode("overwrite").parquet(f"{store.path}/reports/build")
-    return store.features()
+    stored = store.read()
+    stored.groupBy("dt").agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{store.path}/reports/build")
+    return stored.drop("dt")
 
 
 def feature_build(spark: SparkSession, root: str) -> DataFrame:
