@@ -66,3 +66,27 @@ def test_model_training_summary_counts(spark, root):
     gate = {r["model_type"]: r for r in model_jobs.training_summary(spark, path).collect()}
     for kind in ("anomaly", "forecast"):
         assert got[kind]["trained"] == gate[kind]["trained"] == got[kind]["stored_models"]
+
+
+def test_alert_run_twice_second_returns_nothing(spark, root):
+    from syncwatch.plans import alert_jobs
+    from syncwatch.sources import stores
+
+    path = os.path.join(root, "sf0.01")
+    run_dir = tempfile.mkdtemp(prefix="run-")
+    log = stores.AppendLog(spark, tables.alert_log(spark, path), f"{run_dir}/alert_log")
+    cur = common.current(spark, path)
+    preds = tables.ml_predictions(spark, path)
+    first = alert_jobs.run_alerts(spark, cur, preds, log, f"{run_dir}/one")
+    n_first = first.count()
+    assert n_first > 0
+    appended = spark.read.parquet(f"{run_dir}/alert_log")
+    assert appended.count() == n_first
+    assert appended.select("id").distinct().count() == n_first
+    assert log.read().select("id").distinct().count() == log.read().count()
+    second = alert_jobs.run_alerts(spark, cur, preds, log, f"{run_dir}/two")
+    assert second.count() == 0
+    assert spark.read.parquet(f"{run_dir}/alert_log").count() == n_first
+    assert spark.read.parquet(f"{run_dir}/one/push_outbox").count() == n_first
+    assert spark.read.parquet(f"{run_dir}/one/digest_outbox").count() == 1
+    assert spark.read.parquet(f"{run_dir}/two/digest_outbox").count() == 1
