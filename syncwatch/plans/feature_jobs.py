@@ -22,7 +22,8 @@ def snapshot_scan(spark: SparkSession, root: str, hour: str = "2025/03/31/23") -
 
 def snapshot_current(spark: SparkSession, root: str) -> DataFrame:
     """The current snapshot per object key."""
-    return snap.current_summary(common.current(spark, root))
+    common.prepare(spark)
+    return snap.current_summary(tables.snapshots(spark, root))
 
 
 def partition_keys(spark: SparkSession, root: str) -> DataFrame:

@@ -32,32 +32,41 @@ def scan_hour(snapshots: DataFrame, hour: str) -> DataFrame:
     )
 
 
-def current_snapshots(snapshots: DataFrame) -> DataFrame:
-    """The current snapshot of each object key, with ``ingested_ts``.
+def pick_current(rows: DataFrame) -> DataFrame:
+    """Keeps the current row per object key of rows carrying ``ingested_ts`` and ``landed_at``.
 
     Rows without a parsable run time are dropped. Per key the row with the latest
     run time wins, then the latest landing; exact repeats collapse. One shuffle by
-    key; the window keeps only the top row per key (planned as a group limit).
+    key; the window keeps only the top row per key (planned as a group limit on
+    both sides of the shuffle). Project before calling it to keep the shuffle narrow.
     """
     w = Window.partitionBy("object_key").orderBy(F.col("ingested_ts").desc(), F.col("landed_at").desc())
     return (
-        with_run_time(snapshots)
-        .filter(F.col("ingested_ts").isNotNull())
+        rows.filter(F.col("ingested_ts").isNotNull())
         .withColumn("_pick", F.row_number().over(w))
         .filter(F.col("_pick") == 1)
         .drop("_pick")
     )
 
 
-def current_summary(current: DataFrame) -> DataFrame:
-    """One row per current object: key, connector, run time, landing time, history length."""
-    return current.select(
+def current_snapshots(snapshots: DataFrame) -> DataFrame:
+    """The current snapshot of each object key, with ``ingested_ts``."""
+    return pick_current(with_run_time(snapshots))
+
+
+def current_summary(snapshots: DataFrame) -> DataFrame:
+    """One row per current object: key, connector, run time, landing time, history length.
+
+    The history length is taken before the shuffle, so the nested history never moves.
+    """
+    narrow = with_run_time(snapshots).select(
         "object_key",
         F.col("connector.id").alias("connector_id"),
         "ingested_ts",
         "landed_at",
         F.when(F.col("history").isNull(), F.lit(0)).otherwise(F.size("history")).cast("int").alias("history_len"),
     )
+    return pick_current(narrow)
 
 
 def newest_per_connector(current: DataFrame, as_of) -> DataFrame:
