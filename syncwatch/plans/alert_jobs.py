@@ -41,7 +41,10 @@ def ml_alerts(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def alert_union(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return alerts.alert_union(_candidates(spark, root, as_of))
+    """Candidates listed health first, then row, then model alerts."""
+    cands = _candidates(spark, root, as_of)
+    order = [F.col("_src"), F.col("connector_id").asc_nulls_first(), F.col("issue"), F.col("table_name").asc_nulls_first()]
+    return alerts.alert_union(cands.orderBy(*order))
 
 
 def alert_reasons(spark: SparkSession, root: str, as_of=None) -> DataFrame:
