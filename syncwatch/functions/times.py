@@ -28,13 +28,20 @@ def parse_run_time(c) -> Column:
     return F.when(s.rlike(_RUN_TIME), F.try_to_timestamp(s, F.lit(_PATTERN)))
 
 
-def parse_sync_time(c) -> Column:
+_OFFSET_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?[+-][0-9]{2}:[0-9]{2}$"
+
+
+def parse_sync_time(c, accept_offsets: bool = False) -> Column:
     """A connector's success or failure time: trailing 'Z's removed, then a bare UTC time.
 
-    Strings with a numeric offset such as '+00:00' do not parse and give null.
+    Strings with a numeric offset such as '+00:00' give null unless
+    ``accept_offsets`` is set, in which case the offset is applied.
     """
     s = F.regexp_replace(_col(c), "Z+$", "")
-    return F.when(s.rlike(_BARE_TIME), F.try_to_timestamp(F.concat(s, F.lit("Z")), F.lit(_PATTERN)))
+    bare = F.when(s.rlike(_BARE_TIME), F.try_to_timestamp(F.concat(s, F.lit("Z")), F.lit(_PATTERN)))
+    if not accept_offsets:
+        return bare
+    return F.coalesce(bare, F.when(s.rlike(_OFFSET_TIME), F.try_to_timestamp(s, F.lit(_PATTERN))))
 
 
 def ts_literal(value: _dt.datetime | str) -> Column:

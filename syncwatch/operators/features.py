@@ -32,8 +32,19 @@ def change_columns(x: str = "rows_updated") -> dict:
     return {"rows_delta": delta, "rows_pct_change": pct}
 
 
-def short_columns(x: str = "rows_updated", rows: int = params.SHORT_FRAME) -> dict:
-    w = _series_window().rowsBetween(-rows, -1)
+def _frame(size: int, frame: str):
+    """The previous ``size`` rows, or with ``frame="days"`` the previous ``size`` days
+    (strictly before the current row's time)."""
+    if frame == "days":
+        micros = F.unix_micros(F.col("sync_time"))
+        return Window.partitionBy(*SERIES).orderBy(micros).rangeBetween(-int(size) * 86_400_000_000, -1)
+    if frame != "rows":
+        raise ValueError(f"frame must be 'rows' or 'days', not {frame!r}")
+    return _series_window().rowsBetween(-int(size), -1)
+
+
+def short_columns(x: str = "rows_updated", rows: int = params.SHORT_FRAME, frame: str = "rows") -> dict:
+    w = _frame(rows, frame)
     return {
         "rolling_mean_7d": F.avg(x).over(w),
         "rolling_std_7d": F.stddev_samp(x).over(w),
@@ -42,8 +53,8 @@ def short_columns(x: str = "rows_updated", rows: int = params.SHORT_FRAME) -> di
     }
 
 
-def long_columns(x: str = "rows_updated", rows: int = params.LONG_FRAME) -> dict:
-    w = _series_window().rowsBetween(-rows, -1)
+def long_columns(x: str = "rows_updated", rows: int = params.LONG_FRAME, frame: str = "rows") -> dict:
+    w = _frame(rows, frame)
     return {"rolling_mean_30d": F.avg(x).over(w), "rolling_std_30d": F.stddev_samp(x).over(w)}
 
 
@@ -102,13 +113,17 @@ FILLED_WITH_ZERO = (
 )
 
 
-def feature_table(obs: DataFrame) -> DataFrame:
+def feature_table(obs: DataFrame, frame: str = "rows") -> DataFrame:
     """The 22 feature columns of every observation.
 
     Windows read unfilled values; afterwards nulls become 0 in the lags, means,
     deviations, z-score and percent change. Rolling min and max keep their nulls.
+    ``frame="days"`` measures the rolling frames in days instead of rows (the
+    column names stay the same).
     """
-    windowed = obs.withColumns({**lag_columns(), **change_columns(), **short_columns(), **long_columns()})
+    windowed = obs.withColumns(
+        {**lag_columns(), **change_columns(), **short_columns(frame=frame), **long_columns(frame=frame)}
+    )
     scored = windowed.withColumn("z_score", z_expr()).withColumns(calendar_columns())
     filled = scored.withColumns(
         {c: F.coalesce(F.col(c), F.lit(0).cast(scored.schema[c].dataType)) for c in FILLED_WITH_ZERO}

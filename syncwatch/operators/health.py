@@ -38,10 +38,14 @@ def connector_status(newest: DataFrame, extra=()) -> DataFrame:
     )
 
 
-def with_staleness(status: DataFrame, as_of: Column) -> DataFrame:
-    """Adds parsed success and failure times, minutes since success and whole hours failing."""
-    success = parse_sync_time("succeeded_at")
-    failure = parse_sync_time("failed_at")
+def with_staleness(status: DataFrame, as_of: Column, accept_offsets: bool = False) -> DataFrame:
+    """Adds parsed success and failure times, minutes since success and whole hours failing.
+
+    By default a time with a numeric offset does not parse (so it never makes a
+    connector delayed); ``accept_offsets`` parses it.
+    """
+    success = parse_sync_time("succeeded_at", accept_offsets)
+    failure = parse_sync_time("failed_at", accept_offsets)
     return (
         status.withColumn("success_ts", success)
         .withColumn("failure_ts", failure)

@@ -66,3 +66,20 @@ def test_calendar_fields_are_utc_iso(spark):
     r = got[0]
     assert r["day_of_week"] == 2 and r["hour_of_day"] == 23 and r["is_weekend"] == 0 and r["week_of_year"] == 14
     assert not math.isnan(r["z_score"])
+
+
+def test_day_frames_use_time_not_rows(spark):
+    import datetime as _dt
+
+    from .builders import AS_OF
+
+    # one count per day for ten days: a 7-day frame holds the 7 previous days
+    rows = series_rows("c", "s.t", list(range(1, 11)), start=AS_OF - _dt.timedelta(days=10))
+    rows = [dict(r) for r in rows]
+    for i, r in enumerate(rows):
+        run = AS_OF - _dt.timedelta(days=10 - i)
+        r.update(snapshot_row(connector(cid="c"), [sync({"s.t": i + 1})], run=run))
+    obs = obs_ops.observations(snap.current_snapshots(snapshots_df(spark, rows)))
+    got = feat.feature_table(obs, frame="days").orderBy("sync_time").collect()
+    assert got[-1]["rolling_mean_7d"] == sum(range(3, 10)) / 7
+    assert got[-1]["rolling_mean_30d"] == sum(range(1, 10)) / 9

@@ -129,3 +129,13 @@ def test_fewer_than_two_usable_syncs_yield_nothing(spark):
     row = snapshot_row(connector(cid="c1"), [sync({"t": 100}), sync(None), sync({}, "SUCCESSFUL"), sync({"t": 5}, "FAILED")])
     newest = snap.current_snapshots(snapshots_df(spark, [row]))
     assert rowrules.last_two_syncs(newest).count() == 0
+
+
+def test_offset_times_parse_when_accepted(spark):
+    from syncwatch.functions.times import parse_sync_time
+
+    df = spark.createDataFrame([("2025-03-31T20:00:00+00:00",), ("2025-03-31T20:00:00Z",), ("2025-03-31T20:00:00ZZ",), ("bad",)], "s string")
+    strict = [r[0] for r in df.select(parse_sync_time("s")).collect()]
+    loose = [r[0] for r in df.select(parse_sync_time("s", accept_offsets=True)).collect()]
+    assert strict[0] is None and strict[1] is not None and strict[2] is not None and strict[3] is None
+    assert loose[0] == loose[1] and loose[3] is None
