@@ -86,6 +86,7 @@ def candidates(rules: DataFrame, ml: DataFrame, fired_at: Column) -> DataFrame:
         F.when(F.col("source") == "health", text.health_reason()).otherwise(text.row_reason()).alias("reason"),
         F.when(F.col("source") == "health", text.health_details()).otherwise(text.row_details()).alias("details"),
         src_order.alias("_src"),
+        _typed_null("sync_time", "timestamp"),
     )
     m = ml.select(
         F.lit("ml").alias("source"),
@@ -100,10 +101,25 @@ def candidates(rules: DataFrame, ml: DataFrame, fired_at: Column) -> DataFrame:
         "reason",
         F.to_json(F.struct("connector_id", "table_name", "sync_time", "scored_at")).alias("details"),
         F.lit(3).alias("_src"),
+        "sync_time",
     )
     return r.unionByName(m)
 
 
+def mark_alerted(predictions: DataFrame, sent: DataFrame) -> DataFrame:
+    """Stored predictions with ``alerted`` set for the model alerts that were sent."""
+    keys = (
+        sent.filter(F.col("source") == "ml")
+        .select("connector_id", "table_name", "sync_time")
+        .distinct()
+        .withColumn("_sent", F.lit(True))
+    )
+    joined = predictions.join(keys, ["connector_id", "table_name", "sync_time"], "left")
+    return joined.withColumn("alerted", F.when(F.col("_sent"), F.lit(True)).otherwise(F.col("alerted"))).select(
+        *predictions.columns
+    )
+
+
 def alert_union(cands: DataFrame) -> DataFrame:
     return cands.select(*schemas.ALERT_COLUMNS)
 

@@ -105,11 +105,15 @@ def run_alerts(
     log: stores.AppendLog,
     run_dir: str,
     as_of=None,
+    predictions_table: stores.VersionedTable | None = None,
 ) -> DataFrame:
     """One hourly alert run: candidates, suppression, outboxes, counters, log append.
 
     Candidates and survivors are written before the log is appended, so the run
     never reads its own alerts back. Returns the passed alerts with their reasons.
+    With ``predictions_table`` (a versioned copy of the stored predictions), the
+    model alerts that were sent are marked ``alerted`` in a new version, so they
+    stop being pending.
     """
     a = common.as_of_col(as_of)
     cands = stores.materialize(spark, rule_candidates(current, predictions, a), f"{run_dir}/candidates")
@@ -138,6 +142,12 @@ def run_alerts(
         F.col("fired_at").alias("created_at"),
     )
     log.append(log_rows)
+    if predictions_table is not None:
+        from syncwatch import schemas
+
+        current_predictions = predictions_table.read(schemas.ML_PREDICTIONS)
+        if current_predictions is not None:
+            predictions_table.write(alerts.mark_alerted(current_predictions, passed))
     return passed.select(*RUN_COLUMNS)
 
 

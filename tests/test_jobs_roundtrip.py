@@ -90,3 +90,22 @@ def test_alert_run_twice_second_returns_nothing(spark, root):
     assert spark.read.parquet(f"{run_dir}/one/push_outbox").count() == n_first
     assert spark.read.parquet(f"{run_dir}/one/digest_outbox").count() == 1
     assert spark.read.parquet(f"{run_dir}/two/digest_outbox").count() == 1
+
+
+def test_sent_model_alerts_are_marked_alerted(spark, root):
+    from syncwatch import schemas
+    from syncwatch.plans import alert_jobs
+    from syncwatch.sources import stores
+
+    path = os.path.join(root, "sf0.01")
+    run_dir = tempfile.mkdtemp(prefix="run-")
+    table = stores.VersionedTable(spark, f"{run_dir}/predictions")
+    table.write(tables.ml_predictions(spark, path))
+    log = stores.AppendLog(spark, tables.alert_log(spark, path), f"{run_dir}/alert_log")
+    cur = common.current(spark, path)
+    passed = alert_jobs.run_alerts(spark, cur, table.read(schemas.ML_PREDICTIONS), log, f"{run_dir}/one", predictions_table=table)
+    sent_ml = passed.filter(F.col("alert_type") == "ml_anomaly").count()
+    marked = table.read(schemas.ML_PREDICTIONS)
+    before = tables.ml_predictions(spark, path).filter("alerted").count()
+    assert marked.filter("alerted").count() == before + sent_ml
+    assert marked.count() == tables.ml_predictions(spark, path).count()
