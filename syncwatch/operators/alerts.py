@@ -171,12 +171,17 @@ def _fold_partitions(key_cols: Sequence[str], time_col: str, window_micros: int)
     return fold
 
 
+LONG_SESSION = 50_000
+
+
 def replay_passes(
     df: DataFrame,
     key_cols: Sequence[str] = KEY,
     time_col: str = "fired_at",
     order_cols: Sequence = (),
     minutes: int = params.SUPPRESS_MINUTES,
+    long_session: int = LONG_SESSION,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Adds ``passed``: one-window suppression replayed per key in time order.
 
@@ -196,9 +201,14 @@ def replay_passes(
        through a per-(key, bucket) aggregate, so no step groups a whole key.
     3. Each session is folded in one streaming pass over rows sorted within
        (key, session) partitions, keeping only the last passed time.
-
-    A hot key is thereby spread over tasks by its quiet gaps; a session holds at
-    most one row per distinct time.
+    4. Sessions longer than ``long_session`` distinct times (a key that alerts
+       without pause) are not folded in one task: their passed rows are the orbit
+       of the session start under "next row more than the window later", found by
+       pointer doubling with joins (see ``_orbit_passes``), written under
+       ``work_dir`` (default: the session's working store) between rounds.
+
+    A hot key is thereby spread over tasks by its quiet gaps and, within a long
+    session, by time.
     """
     w_micros = int(minutes) * 60_000_000
     ties = list(order_cols) if order_cols else []
@@ -225,18 +235,81 @@ def replay_passes(
     )
 
     fold_in = sessions.select(*key_cols, "_session", "_t")
-    out_schema = T.StructType(fold_in.schema.fields + [T.StructField("_pass", T.BooleanType(), False)])
+    sizes = fold_in.groupBy(*key_cols, "_session").agg(F.count(F.lit(1)).alias("_n"))
+    big = sizes.filter(F.col("_n") > int(long_session)).select(*key_cols, "_session")
+    if big.isEmpty():
+        short_in, long_in = fold_in, None
+    else:
+        short_in = fold_in.join(big, [*key_cols, "_session"], "left_anti")
+        long_in = fold_in.join(big, [*key_cols, "_session"], "left_semi")
+    out_schema = T.StructType(short_in.schema.fields + [T.StructField("_pass", T.BooleanType(), False)])
     folded = (
-        fold_in.repartition(*key_cols, "_session")
+        short_in.repartition(*key_cols, "_session")
         .sortWithinPartitions(*key_cols, "_session", "_t")
         .mapInPandas(_fold_partitions(list(key_cols) + ["_session"], "_t", w_micros), out_schema)
-        .drop("_session")
     )
+    if long_in is not None:
+        folded = folded.unionByName(_orbit_passes(df.sparkSession, long_in, list(key_cols), w_micros, work_dir))
+    folded = folded.drop("_session")
     marked = ranked.join(folded, [*key_cols, "_t"], "left")
     passed = (F.col("_rank") == 1) & F.coalesce(F.col("_pass"), F.lit(False))
     return marked.withColumn("passed", passed).drop("_t", "_b", "_rank", "_pass")
 
 
+def _orbit_passes(spark, rows: DataFrame, key_cols: list, w_micros: int, work_dir: str | None) -> DataFrame:
+    """Passed rows of long sessions by pointer doubling, without a per-session task.
+
+    ``rows`` holds (key, _session, _t) with distinct times. ``next(t)`` is the first
+    time of the session more than the window after ``t``; it lies in t's next
+    window bucket or the one after, so it is found inside (key, session, bucket)
+    partitions plus a per-bucket minimum. Successors 2^k steps ahead come from
+    self-joins; the passed rows are the start's orbit, collected level by level.
+    Each round is written to the working store so plans stay small.
+    """
+    from syncwatch.session import fresh_dir
+    from syncwatch.sources.stores import materialize
+
+    folder = work_dir or fresh_dir(spark, "replay")
+    g = [*key_cols, "_session"]
+    data = rows.select(*g, "_t", F.floor(F.col("_t") / F.lit(w_micros)).alias("_b"), F.lit(0).alias("_kind"))
+    probes = rows.select(
+        *g,
+        (F.col("_t") + F.lit(w_micros)).alias("_x"),
+        F.col("_t").alias("_src"),
+    )
+    probes = probes.select(*g, F.col("_x").alias("_t"), F.floor(F.col("_x") / F.lit(w_micros)).alias("_b"), F.lit(1).alias("_kind"), "_src")
+    both = data.withColumn("_src", F.lit(None).cast("long")).unionByName(probes)
+    after = Window.partitionBy(*g, "_b").orderBy("_t", "_kind").rowsBetween(1, Window.unboundedFollowing)
+    first_after = F.first(F.when(F.col("_kind") == 0, F.col("_t")), ignorenulls=True).over(after)
+    same_bucket = both.withColumn("_next_in", first_after).filter(F.col("_kind") == 1)
+    bucket_min = data.groupBy(*g, "_b").agg(F.min("_t").alias("_next_later")).withColumn("_b", F.col("_b") - 1)
+    nxt = same_bucket.join(bucket_min, [*g, "_b"], "left").select(
+        *g, "_src", F.coalesce(F.col("_next_in"), F.col("_next_later")).alias("_dst")
+    )
+    level = materialize(spark, nxt.filter(F.col("_dst").isNotNull()), folder)
+    levels = [level]
+    while True:
+        a, b = level.alias("a"), level.alias("b")
+        cond = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in g] + [F.col("a._dst") == F.col("b._src")]
+        cond_all = cond[0]
+        for c in cond[1:]:
+            cond_all = cond_all & c
+        nxt_level = a.join(b, cond_all).select(*[F.col(f"a.{c}") for c in g], F.col("a._src"), F.col("b._dst"))
+        nxt_level = materialize(spark, nxt_level, folder)
+        if nxt_level.isEmpty():
+            break
+        levels.append(nxt_level)
+        level = nxt_level
+    starts = rows.groupBy(*g).agg(F.min("_t").alias("_t"))
+    reached = materialize(spark, starts, folder)
+    for lv in reversed(levels):
+        step = reached.join(lv.withColumnRenamed("_src", "_t"), [*g, "_t"]).select(*g, F.col("_dst").alias("_t"))
+        reached = materialize(spark, reached.unionByName(step).distinct(), folder)
+    return rows.join(reached.withColumn("_pass", F.lit(True)), [*g, "_t"], "left").select(
+        *g, "_t", F.coalesce(F.col("_pass"), F.lit(False)).alias("_pass")
+    )
+
+
 def suppress_replay(log: DataFrame, minutes: int = params.SUPPRESS_MINUTES) -> DataFrame:
     """Marks which logged alerts would have passed a replay of one-window suppression."""
     marked = replay_passes(log.select("id", *KEY, "fired_at"), KEY, "fired_at", [F.col("id")], minutes)

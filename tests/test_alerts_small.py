@@ -141,3 +141,23 @@ def test_replay_matches_sequential_fold_on_random_log(spark):
         if ok:
             last[k] = r["fired_at"]
     assert got == expected
+
+
+def test_long_sessions_by_pointer_doubling_equal_the_fold(spark):
+    import random
+
+    rng = random.Random(11)
+    rows, i = [], 0
+    for key in ["hot", "a"]:
+        t = T0
+        for _ in range(300 if key == "hot" else 30):
+            # made-up fire times that keep one key alerting without a quiet hour
+            t = t + _dt.timedelta(minutes=rng.choice([0, 10, 20, 40, 59, 60]))
+            rows.append({"id": i, "connector_id": key, "issue": "drop", "alert_type": "row_anomaly", "fired_at": t})
+            i += 1
+    log = _log(spark, rows).select("id", "connector_id", "issue", "alert_type", "fired_at")
+    folded = alerts.replay_passes(log, alerts.KEY, "fired_at", [F.col("id")], 60)
+    doubled = alerts.replay_passes(log, alerts.KEY, "fired_at", [F.col("id")], 60, long_session=0)
+    a = {r["id"]: r["passed"] for r in folded.collect()}
+    b = {r["id"]: r["passed"] for r in doubled.collect()}
+    assert a == b and any(a.values())
