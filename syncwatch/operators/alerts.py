@@ -172,6 +172,7 @@ def _fold_partitions(key_cols: Sequence[str], time_col: str, window_micros: int)
 
 
 LONG_SESSION = 50_000
+HOT_KEY_ROWS = 200_000
 
 
 def replay_passes(
@@ -182,9 +183,49 @@ def replay_passes(
     minutes: int = params.SUPPRESS_MINUTES,
     long_session: int = LONG_SESSION,
     work_dir: str | None = None,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Adds ``passed``: one-window suppression replayed per key in time order.
 
+    Keys with at most ``hot_key_rows`` rows are folded directly: one shuffle by key,
+    a sort within partitions and one streaming pass. Hot keys (found with a partial
+    aggregate of row counts per key) are split first, see ``_replay_split``.
+    """
+    ties = list(order_cols) if order_cols else []
+    sizes = df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n"))
+    hot = sizes.filter(F.col("_n") > int(hot_key_rows)).select(*key_cols)
+    if hot.isEmpty():
+        return _replay_direct(df, list(key_cols), time_col, ties, minutes)
+    cold_rows = df.join(hot, list(key_cols), "left_anti")
+    hot_rows = df.join(hot, list(key_cols), "left_semi")
+    return _replay_direct(cold_rows, list(key_cols), time_col, ties, minutes).unionByName(
+        _replay_split(hot_rows, key_cols, time_col, order_cols, minutes, long_session, work_dir)
+    )
+
+
+def _replay_direct(df: DataFrame, key_cols: list, time_col: str, ties: list, minutes: int) -> DataFrame:
+    """The sequential fold over each key's rows in (time, ties) order, one task per key."""
+    staged = df.withColumn("_t", F.unix_micros(F.col(time_col)))
+    out_schema = T.StructType(staged.schema.fields + [T.StructField("_pass", T.BooleanType(), False)])
+    folded = (
+        staged.repartition(*key_cols)
+        .sortWithinPartitions(*[F.col(c) for c in key_cols], F.col("_t"), *ties)
+        .mapInPandas(_fold_partitions(key_cols, "_t", int(minutes) * 60_000_000), out_schema)
+    )
+    return folded.withColumn("passed", F.col("_pass")).drop("_t", "_pass")
+
+
+def _replay_split(
+    df: DataFrame,
+    key_cols: Sequence[str] = KEY,
+    time_col: str = "fired_at",
+    order_cols: Sequence = (),
+    minutes: int = params.SUPPRESS_MINUTES,
+    long_session: int = LONG_SESSION,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Replay for hot keys, cut into independent pieces before folding.
+
     Within a key, rows are visited by time, ties by ``order_cols``. A row passes
     when the key has no passed row yet or its time is more than the window after
     the last passed row's time; suppressed rows do not extend the window.

@@ -132,7 +132,10 @@ def test_replay_matches_sequential_fold_on_random_log(spark):
             rows.append({"id": i, "connector_id": key, "issue": "drop", "alert_type": "row_anomaly", "fired_at": t})
             i += 1
     rng.shuffle(rows)
+    log = _log(spark, rows).select("id", "connector_id", "issue", "alert_type", "fired_at")
     got = {r["id"]: r["passed"] for r in alerts.suppress_replay(_log(spark, rows)).collect()}
+    split = alerts.replay_passes(log, alerts.KEY, "fired_at", [F.col("id")], 60, hot_key_rows=100)
+    assert {r["id"]: r["passed"] for r in split.collect()} == got
     expected, last = {}, {}
     for r in sorted(rows, key=lambda r: (r["connector_id"], r["fired_at"], r["id"])):
         k = r["connector_id"]
@@ -156,8 +159,8 @@ def test_long_sessions_by_pointer_doubling_equal_the_fold(spark):
             rows.append({"id": i, "connector_id": key, "issue": "drop", "alert_type": "row_anomaly", "fired_at": t})
             i += 1
     log = _log(spark, rows).select("id", "connector_id", "issue", "alert_type", "fired_at")
-    folded = alerts.replay_passes(log, alerts.KEY, "fired_at", [F.col("id")], 60)
-    doubled = alerts.replay_passes(log, alerts.KEY, "fired_at", [F.col("id")], 60, long_session=0)
+    folded = alerts.replay_passes(log, alerts.KEY, "fired_at", [F.col("id")], 60, hot_key_rows=0)
+    doubled = alerts.replay_passes(log, alerts.KEY, "fired_at", [F.col("id")], 60, long_session=0, hot_key_rows=0)
     a = {r["id"]: r["passed"] for r in folded.collect()}
     b = {r["id"]: r["passed"] for r in doubled.collect()}
     assert a == b and any(a.values())
