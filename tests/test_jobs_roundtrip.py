@@ -109,3 +109,16 @@ def test_sent_model_alerts_are_marked_alerted(spark, root):
     before = tables.ml_predictions(spark, path).filter("alerted").count()
     assert marked.filter("alerted").count() == before + sent_ml
     assert marked.count() == tables.ml_predictions(spark, path).count()
+
+
+def test_relanding_replaces_per_connector(spark, root):
+    path = os.path.join(root, "sf0.01")
+    store = tempfile.mkdtemp(prefix="run-")
+    pages, resp = tables.connector_pages(spark, path), tables.history_responses(spark, path)
+    full = ingest_jobs.land(spark, pages, resp, store)
+    one = full.select("connector_id").first()["connector_id"]
+    # land again with the listing of every page but the history of one connector only
+    ingest_jobs.land(spark, pages, resp.filter(F.col("connector_id") == one), store)
+    back = ingest_jobs.read_landed(spark, store)
+    assert back.count() == full.count()
+    assert back.groupBy("object_key").count().filter("count > 1").count() == 0
