@@ -203,8 +203,13 @@ def replay_backfill(cands: DataFrame, minutes: int = params.SUPPRESS_MINUTES) ->
 
 
 def alert_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Rule alerts of every landed hour with suppression replayed across runs."""
-    return replay_backfill(backfill_candidates(common.current(spark, root)))
+    """Rule alerts of every landed hour with suppression replayed across runs.
+
+    The candidates are written once, since the replay reads them more than once.
+    """
+    run = fresh_dir(spark, "alert_backfill")
+    cands = stores.materialize(spark, backfill_candidates(common.current(spark, root)), f"{run}/candidates")
+    return replay_backfill(cands)
 
 
 # ----------------------------------------------------------------------------
