@@ -26,11 +26,22 @@ KEY = ("connector_id", "issue", "alert_type")
 ML = "ml_anomaly"
 
 
-def pending_ml_alerts(predictions: DataFrame, as_of: Column, hours: int = params.PENDING_ML_HOURS) -> DataFrame:
-    """Stored model anomalies scored in the last ``hours`` that were not alerted yet."""
+def pending_ml_alerts(
+    predictions: DataFrame, as_of: Column, hours: int = params.PENDING_ML_HOURS, include_forecast: bool = False
+) -> DataFrame:
+    """Stored model anomalies scored in the last ``hours`` that were not alerted yet.
+
+    Only the forest's flag is read; with ``include_forecast`` a row whose count lies
+    strictly outside its stored forecast bounds is pending too.
+    """
     since = as_of - F.expr(f"INTERVAL {int(hours)} HOURS")
+    flagged = F.col("is_anomaly") == F.lit(True)
+    if include_forecast:
+        actual = F.coalesce(F.col("rows_updated"), F.lit(0))
+        outside = (actual < F.col("forecast_lower")) | (actual > F.col("forecast_upper"))
+        flagged = flagged | F.coalesce(outside, F.lit(False))
     return (
-        predictions.filter((F.col("is_anomaly") == F.lit(True)) & (F.col("alerted") == F.lit(False)))
+        predictions.filter(flagged & (F.col("alerted") == F.lit(False)))
         .filter(F.col("scored_at") >= since)
         .select(
             "connector_id",

@@ -162,12 +162,47 @@ def reasons_text(reasons: F.Column) -> F.Column:
     return F.concat(F.lit("["), F.array_join(quoted, ", "), F.lit("]"))
 
 
-def score_latest(latest_vectors: DataFrame, anomaly_models: DataFrame, forecast_models: DataFrame) -> DataFrame:
-    """Forest verdict per series and the connector's forecast 24 h after its training end."""
+def score_latest(
+    latest_vectors: DataFrame,
+    anomaly_models: DataFrame,
+    forecast_models: DataFrame,
+    align: str = "table",
+    totals: DataFrame | None = None,
+) -> DataFrame:
+    """Forest verdict per series plus a forecast verdict.
+
+    By default a table's latest count is checked against its connector's forecast
+    24 h after training ends. With ``align="connector"`` the connector's total at the
+    row's own time (``totals``: connector_id, sync_time, total_rows) is checked
+    against the forecast evaluated at that time.
+    """
     scored = anomaly.score(latest_vectors, anomaly_models)
-    fc = forecast.horizon(forecast_models).select("connector_id", "forecast_value", "forecast_lower", "forecast_upper")
-    joined = scored.join(fc, "connector_id", "left")
+    if align == "table":
+        fc = forecast.horizon(forecast_models).select("connector_id", "forecast_value", "forecast_lower", "forecast_upper")
+        joined = scored.join(fc, "connector_id", "left")
+    elif align == "connector":
+        if totals is None:
+            raise ValueError("align='connector' needs the connector totals")
+        at_time = scored.join(totals, ["connector_id", "sync_time"], "left").withColumnRenamed("rows_updated", "_table_rows")
+        models = forecast_models.select(*forecast.MODEL_SCHEMA.fieldNames())
+        with_model = at_time.join(models.drop("n_rows", "last_time"), "connector_id", "left")
+        evaluated = forecast.predict_at(with_model, F.col("sync_time"))
+        joined = evaluated.select(
+            *[c for c in at_time.columns if c != "total_rows"],
+            F.col("total_rows").alias("rows_updated"),
+            "forecast_value",
+            "forecast_lower",
+            "forecast_upper",
+        )
+        v = _with_reasons(predictions.verdicts(joined))
+        return v.withColumn("rows_updated", F.col("_table_rows")).drop("_table_rows")
+    else:
+        raise ValueError(f"align must be 'table' or 'connector', not {align!r}")
     v = predictions.verdicts(joined)
+    return _with_reasons(v)
+
+
+def _with_reasons(v: DataFrame) -> DataFrame:
     actual = F.coalesce(F.col("rows_updated"), F.lit(0))
     reason_list = F.array_compact(
         F.array(

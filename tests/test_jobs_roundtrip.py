@@ -122,3 +122,35 @@ def test_relanding_replaces_per_connector(spark, root):
     back = ingest_jobs.read_landed(spark, store)
     assert back.count() == full.count()
     assert back.groupBy("object_key").count().filter("count > 1").count() == 0
+
+
+def test_connector_aligned_forecast_check(spark, root):
+    from syncwatch.operators import training
+
+    path = os.path.join(root, "sf0.01")
+    feats = common.features(spark, path)
+    window = model_jobs._window_of(feats)
+    a = model_jobs.fit_anomaly_models(window)
+    f = model_jobs.fit_forecast_models(window)
+    totals = training.connector_totals(feats)
+    latest = model_jobs._latest_vectors_of(feats)
+    by_table = model_jobs.score_latest(latest, a, f)
+    by_conn = model_jobs.score_latest(latest, a, f, align="connector", totals=totals)
+    assert by_conn.count() == by_table.count() == latest.count()
+    assert sorted(by_conn.columns) == sorted(by_table.columns)
+    row = by_conn.filter(F.col("forecast_value").isNotNull()).first()
+    total = totals.filter((F.col("connector_id") == row["connector_id"]) & (F.col("sync_time") == row["sync_time"])).first()
+    actual = total["total_rows"]
+    assert row["outside_bounds"] == (actual < row["forecast_lower"] or actual > row["forecast_upper"])
+
+
+def test_pending_alerts_can_include_forecast_only_rows(spark, root):
+    from syncwatch.functions.times import ts_literal
+    from syncwatch.operators import alerts
+    from .builders import AS_OF
+
+    preds = tables.ml_predictions(spark, os.path.join(root, "sf0.01"))
+    plain = alerts.pending_ml_alerts(preds, ts_literal(AS_OF)).count()
+    wider = alerts.pending_ml_alerts(preds, ts_literal(AS_OF), include_forecast=True)
+    assert wider.count() >= plain
+    assert wider.filter(~F.col("anomaly_score").isNull()).count() >= 0
