@@ -17,7 +17,11 @@ RUN_COLUMNS = ("connector_id", "connector_name", "alert_type", "issue", "severit
 
 
 def rule_candidates(current: DataFrame, predictions: DataFrame, as_of) -> DataFrame:
-    """Health, row and model candidates of one run at ``as_of`` (a timestamp column)."""
+    """Health, row and model candidates of one run at ``as_of`` (a timestamp column).
+
+    ``current`` may be all current snapshots or the incrementally kept newest row
+    per connector (``snapshots.merge_newest``); the result is the same.
+    """
     newest_rows = snap.newest_per_connector(current, as_of)
     r = rules.rule_candidates(newest_rows, as_of)
     m = alerts.ml_alerts(alerts.pending_ml_alerts(predictions, as_of))

@@ -106,3 +106,20 @@ def quarantined(snapshots: DataFrame) -> DataFrame:
 def valid_snapshots(snapshots: DataFrame) -> DataFrame:
     """Rows that pass every check, in the input schema."""
     return quarantine_reason(snapshots).filter(F.col("reason").isNull()).drop("reason")
+
+
+def merge_newest(previous: DataFrame | None, new_snapshots: DataFrame) -> DataFrame:
+    """Each connector's newest snapshot, updated with newly landed objects.
+
+    ``previous`` is the result of an earlier call (or None); ``new_snapshots`` are the
+    raw rows landed since. An hourly job keeps this small table (one row per
+    connector) instead of rescanning every landed hour: a rerun with a later run
+    time replaces the connector's row, a late older object does not.
+    """
+    fresh = current_snapshots(new_snapshots)
+    if previous is not None:
+        fresh = previous.select(*fresh.columns).unionByName(fresh)
+    w = Window.partitionBy(F.col("connector.id")).orderBy(
+        F.col("ingested_ts").desc(), F.col("landed_at").desc(), F.col("object_key").desc()
+    )
+    return fresh.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).drop("_pick")
