@@ -237,10 +237,11 @@ def link_sets(docs: DataFrame, ids: DataFrame, buckets: int) -> DataFrame:
 def link_documents(docs: DataFrame, buckets: int | None = None) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of each row of ``docs`` (``doc_id, text``).
 
-    ``component_id`` is the smallest id that links lead to.
+    ``component_id`` is the smallest id that links lead to. Keys are dealt to ``buckets``, by
+    default two for each shuffle partition, as a bucket is held in memory.
     """
     spark = docs.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     ids = materialize(spark, set_ids(docs), fresh_dir(spark, "ngram-join"))
     roots = components(link_sets(docs, ids, buckets))
     holders = ids.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("least"))
