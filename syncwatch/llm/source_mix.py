@@ -90,7 +90,10 @@ def plan_mix(docs: DataFrame) -> DataFrame:
 
 def mix(docs: DataFrame) -> DataFrame:
     """``docs`` with each row as often as the mix takes it."""
+    spark = docs.sparkSession
     plan = plan_sources(_sized(docs)).select("goal_source", "rate", "seed")
+    # Read from a table of known size, a short plan is joined without dealing out the texts.
+    plan = materialize(spark, plan, fresh_dir(spark, "source-mix"))
     row = F.struct(*docs.columns).alias("row")
     rows = docs.select("doc_id", "source", row).join(plan, F.col("source").eqNullSafe(F.col("goal_source")))
     taken = rows.withColumn("copies", copies(F.col("seed"))).where("copies > 0")

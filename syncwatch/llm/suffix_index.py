@@ -142,8 +142,9 @@ def find_repeats(docs: DataFrame, buckets: int | None = None, carry: tuple[str,
     Returns ``doc_id, n_bytes, spans`` (start and length of each removed run), ``kept`` (the
     remaining bytes) and ``carried``, a struct of the columns named in ``carry``. With
     ``as_text``, ``kept`` is a string without the characters that a removal cut through.
+    By default there are two buckets for each shuffle partition, as a bucket is held in memory.
     """
-    buckets = buckets or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
     rows = docs.select(
         "doc_id", place.alias("place"), "text", F.struct(F.lit(1).alias("one"), *carry).alias("carried"),
