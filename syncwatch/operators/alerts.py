@@ -374,7 +374,7 @@ def alert_log_rollup(log: DataFrame) -> DataFrame:
     content = F.struct("severity", "reason", "details", "fired_at")
     return log.groupBy("connector_id", day.alias("day"), "alert_type", "issue").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(F.to_json(F.struct(F.lit(1).alias("k"), content))).alias("n_distinct"),
+        F.count_distinct(content).alias("n_distinct"),
         F.count_if(F.col("severity") == "critical").cast("long").alias("n_critical"),
         F.min("fired_at").alias("first_fired"),
         F.max("fired_at").alias("last_fired"),

@@ -129,39 +129,12 @@ def health_delayed(
     )
 
 
-def health_candidates(
-    stale: DataFrame,
-    as_of: Column,
-    multiplier: float = params.DELAY_MULTIPLIER,
-    states=params.BROKEN_STATES,
-    extra=(),
-) -> DataFrame:
-    """All health alerts of every connector in one pass over the status rows.
-
-    Each connector row yields an array of up to two issues (one of the broken /
-    paused / rescheduled chain, plus delayed), exploded in place: no shuffle.
-    Carries the facts the reason text needs.
-    """
-    chain = (
-        F.when(is_broken(states), F.lit("broken"))
-        .when(is_paused(states), F.lit("paused"))
-        .when(F.col("sync_state") == "rescheduled", F.lit("rescheduled"))
-    )
-    delayed = F.when(is_delayed(as_of, multiplier, states), F.lit("delayed"))
-    issues = F.array_compact(F.array(chain, delayed))
-    return stale.select("*", F.explode(issues).alias("issue")).select(
-        *extra,
-        "connector_id",
-        "connector_name",
-        F.lit(HEALTH).alias("alert_type"),
-        "issue",
-        F.when(F.col("issue") == "broken", F.lit("critical")).otherwise(F.lit("warning")).alias("severity"),
-        "sync_state",
-        "hours_failing",
-        _last_success().alias("last_success"),
-        F.col("minutes_since_success").alias("minutes_elapsed"),
-        "sync_frequency",
-        "group_id",
+def health_gauges(stale: DataFrame, as_of: Column) -> DataFrame:
+    """Numbers of broken, delayed and paused connectors, from their status rows alone (one row always)."""
+    return stale.agg(
+        F.count_if(is_broken()).cast("long").alias("broken"),
+        F.count_if(is_delayed(as_of)).cast("long").alias("delayed"),
+        F.count_if(is_paused()).cast("long").alias("paused"),
     )
 
 

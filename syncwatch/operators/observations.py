@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from syncwatch.functions.times import raw_key
+from syncwatch.sources import snapshots as snap
 
 SUCCESS = "SUCCESSFUL"
 
@@ -69,6 +70,25 @@ def table_row_counts(events: DataFrame) -> DataFrame:
 SERIES = ("connector_id", "table_name")
 
 
+def newest_counts(rows: DataFrame) -> DataFrame:
+    """Replaces each snapshot's history by ``counts``: table name to rows of its newest successful sync."""
+    newest_ok = F.get(F.filter("history", lambda h: h["status"] == SUCCESS), 0)
+    count = lambda _, stats: F.coalesce(stats["rows_updated"], stats["rows_inserted"], F.lit(0)).cast("long")
+    connector = F.struct(*[F.col("connector")[c].alias(c) for c in ("id", "schema", "sync_frequency")])
+    return rows.select(
+        "object_key",
+        "landed_at",
+        "ingested_ts",
+        connector.alias("connector"),
+        F.transform_values(newest_ok["data"], count).alias("counts"),
+    )
+
+
+def current_counts(snapshots: DataFrame) -> DataFrame:
+    """The current snapshots' newest row counts; only these counts travel, not the history."""
+    return snap.pick_current(newest_counts(snap.with_run_time(snapshots)))
+
+
 def observations(current: DataFrame) -> DataFrame:
     """One row count per series and snapshot time, from each snapshot's newest successful sync.
 
@@ -77,7 +97,8 @@ def observations(current: DataFrame) -> DataFrame:
     runs in a window partitioned by series, the same partitioning the feature
     windows use, so it costs no shuffle of its own.
     """
-    newest_ok = F.get(F.filter("history", lambda h: h["status"] == SUCCESS), 0)
+    if "counts" not in current.columns:
+        current = newest_counts(current)
     rows = current.select(
         "object_key",
         (F.col("object_key") == raw_key(F.col("ingested_ts"), F.col("connector.id"))).alias("_key_ok"),
@@ -85,7 +106,7 @@ def observations(current: DataFrame) -> DataFrame:
         F.col("connector.schema").alias("connector_name"),
         F.col("connector.sync_frequency").alias("sync_frequency"),
         F.col("ingested_ts").alias("sync_time"),
-        F.explode(newest_ok["data"]).alias("table_name", "stats"),
+        F.explode("counts").alias("table_name", "rows_updated"),
     )
     w = Window.partitionBy(*SERIES).orderBy(
         F.col("sync_time"), F.col("_key_ok").desc_nulls_last(), F.col("object_key")
@@ -99,6 +120,6 @@ def observations(current: DataFrame) -> DataFrame:
             "table_name",
             "sync_frequency",
             "sync_time",
-            F.coalesce(F.col("stats.rows_updated"), F.col("stats.rows_inserted"), F.lit(0)).cast("long").alias("rows_updated"),
+            "rows_updated",
         )
     )

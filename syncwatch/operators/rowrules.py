@@ -20,10 +20,16 @@ def _usable(item: Column) -> Column:
 
 
 def usable_pair(newest: DataFrame, depth: int = params.HISTORY_DEPTH_RULES) -> DataFrame:
-    """Adds ``usable``: positions and items of usable syncs among the first ``depth`` history items."""
+    """Adds ``usable``: the two newest usable syncs, with positions, among the first ``depth`` history items.
+
+    Call it before choosing snapshots, so that two syncs and not the whole history
+    travel; rows that carry ``usable`` already are returned as they are.
+    """
+    if "usable" in newest.columns:
+        return newest
     head = F.slice(F.coalesce(F.col("history"), F.array()), 1, depth)
     indexed = F.transform(head, lambda x, i: F.struct(i.cast("int").alias("pos"), x.alias("item")))
-    return newest.withColumn("usable", F.filter(indexed, lambda e: _usable(e["item"])))
+    return newest.withColumn("usable", F.slice(F.filter(indexed, lambda e: _usable(e["item"])), 1, 2))
 
 
 def last_two_syncs(newest: DataFrame, depth: int = params.HISTORY_DEPTH_RULES) -> DataFrame:

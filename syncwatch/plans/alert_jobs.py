@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from syncwatch import params, schemas
-from syncwatch.operators import alerts, outbox, rules
+from syncwatch.operators import alerts, health, outbox, rules
 from syncwatch.plans import common
 from syncwatch.plans.health_jobs import newest, stale_status
 from syncwatch.session import fresh_dir
@@ -20,7 +20,8 @@ def rule_candidates(current: DataFrame, predictions: DataFrame, as_of) -> DataFr
     """Health, row and model candidates of one run at ``as_of`` (a timestamp column).
 
     ``current`` may be all current snapshots or the incrementally kept newest row
-    per connector (``snapshots.merge_newest``); the result is the same.
+    per connector (``snapshots.merge_newest``); the result is the same as long as no
+    kept row is newer than ``as_of``.
     """
     newest_rows = snap.newest_per_connector(current, as_of)
     r = rules.rule_candidates(newest_rows, as_of)
@@ -30,7 +31,7 @@ def rule_candidates(current: DataFrame, predictions: DataFrame, as_of) -> DataFr
 
 def _candidates(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     a = common.as_of_col(as_of)
-    return rule_candidates(common.current(spark, root), tables.ml_predictions(spark, root), a)
+    return rule_candidates(common.current_rule_rows(spark, root), tables.ml_predictions(spark, root), a)
 
 
 def pending_ml_alerts(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -85,7 +86,7 @@ def alert_digest(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def health_gauges(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return alerts.health_gauges(_candidates(spark, root, as_of))
+    return health.health_gauges(stale_status(spark, root, as_of), common.as_of_col(as_of))
 
 
 def dispatch_counts(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -132,9 +133,8 @@ def run_alerts(
 
     top = log.read().agg(F.max("id").alias("m")).first()
     start = int(top["m"]) if top and top["m"] is not None else 0
-    order = Window.orderBy("connector_id", "issue", "alert_type")
     log_rows = passed.select(
-        (F.lit(start) + F.row_number().over(order)).cast("long").alias("id"),
+        (F.lit(start + 1) + F.monotonically_increasing_id()).alias("id"),
         "connector_id",
         "connector_name",
         "alert_type",
@@ -159,7 +159,7 @@ def _alert_run_dir(spark: SparkSession, root: str, as_of=None) -> tuple[str, Dat
     common.prepare(spark)
     run_dir = fresh_dir(spark, "alert_run")
     log = stores.AppendLog(spark, tables.alert_log(spark, root), f"{run_dir}/alert_log")
-    passed = run_alerts(spark, common.current(spark, root), tables.ml_predictions(spark, root), log, run_dir, as_of)
+    passed = run_alerts(spark, common.current_rule_rows(spark, root), tables.ml_predictions(spark, root), log, run_dir, as_of)
     return run_dir, passed
 
 
@@ -212,7 +212,7 @@ def alert_backfill(spark: SparkSession, root: str) -> DataFrame:
     The candidates are written once, since the replay reads them more than once.
     """
     run = fresh_dir(spark, "alert_backfill")
-    cands = stores.materialize(spark, backfill_candidates(common.current(spark, root)), f"{run}/candidates")
+    cands = stores.materialize(spark, backfill_candidates(common.current_rule_rows(spark, root)), f"{run}/candidates")
     return replay_backfill(cands)
 
 

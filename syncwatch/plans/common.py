@@ -8,6 +8,7 @@ from syncwatch import params
 from syncwatch.functions.times import ts_literal
 from syncwatch.operators import features as feat
 from syncwatch.operators import observations as obs_ops
+from syncwatch.operators import rowrules
 from syncwatch.session import use_utc
 from syncwatch.sources import snapshots as snap
 from syncwatch.sources import tables
@@ -26,8 +27,16 @@ def current(spark: SparkSession, root: str) -> DataFrame:
     return snap.current_snapshots(tables.snapshots(spark, root))
 
 
+def current_rule_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Current snapshots with the two newest usable syncs that the rules compare, not the whole history."""
+    prepare(spark)
+    rows = rowrules.usable_pair(snap.with_run_time(tables.snapshots(spark, root)))
+    return snap.pick_current(rows.drop("history"))
+
+
 def observations(spark: SparkSession, root: str) -> DataFrame:
-    return obs_ops.observations(current(spark, root))
+    prepare(spark)
+    return obs_ops.observations(obs_ops.current_counts(tables.snapshots(spark, root)))
 
 
 def features(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from syncwatch.sources import tables
 
 def newest(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Each connector's newest current snapshot at or before ``as_of``."""
-    return snap.newest_per_connector(common.current(spark, root), common.as_of_col(as_of))
+    return snap.newest_per_connector(common.current_rule_rows(spark, root), common.as_of_col(as_of))
 
 
 def stale_status(spark: SparkSession, root: str, as_of=None) -> DataFrame:

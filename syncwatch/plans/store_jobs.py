@@ -25,7 +25,7 @@ def build(spark: SparkSession, snapshots: DataFrame, store: FeatureStore) -> Dat
     Writes a per-partition row-count report next to the rows.
     """
     common.prepare(spark)
-    rows = feat.feature_table(obs_ops.observations(snap.current_snapshots(snapshots)))
+    rows = feat.feature_table(obs_ops.observations(obs_ops.current_counts(snapshots)))
     store.overwrite_all(rows)
     stored = store.read()
     stored.groupBy("dt").agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{store.path}/reports/build")
@@ -60,13 +60,13 @@ def add_hour(spark: SparkSession, snapshots: DataFrame, store: FeatureStore, hou
     h = _hour(hour)
     start, end = ts_literal(h), ts_literal(h + _dt.timedelta(hours=1))
     scanned = snap.scan_hour(snapshots, h.strftime("%Y/%m/%d/%H")).drop("ingested_ts")
-    new_obs = obs_ops.observations(snap.current_snapshots(scanned))
+    new_obs = obs_ops.observations(obs_ops.current_counts(scanned))
     new_obs = new_obs.filter((F.col("sync_time") >= start) & (F.col("sync_time") < end))
     context = store.read_tail(hour_key(h)).filter(F.col("sync_time") < start)
     rows = feat.feature_table(context.unionByName(new_obs))
     rows = rows.filter((F.col("sync_time") >= start) & (F.col("sync_time") < end))
     rows = stores.materialize(spark, rows, f"{store.path}/_runs")
-    store.upsert(rows)
+    store.replace_hours([h.strftime("%Y-%m-%d-%H")], rows)
     nxt = tail_of(context.unionByName(rows.select(*context.columns)))
     store.write_tail(hour_key(h + _dt.timedelta(hours=1)), nxt)
     return rows
@@ -75,7 +75,7 @@ def add_hour(spark: SparkSession, snapshots: DataFrame, store: FeatureStore, hou
 def seed_before(spark: SparkSession, snapshots: DataFrame, store: FeatureStore, hour) -> None:
     """Fills an empty store with the full feature rows before ``hour`` and their tail."""
     h = _hour(hour)
-    rows = feat.feature_table(obs_ops.observations(snap.current_snapshots(snapshots)))
+    rows = feat.feature_table(obs_ops.observations(obs_ops.current_counts(snapshots)))
     rows = stores.materialize(spark, rows.filter(F.col("sync_time") < ts_literal(h)), f"{store.path}/_seed")
     store.overwrite_all(rows)
     store.write_tail(hour_key(h), tail_of(rows))

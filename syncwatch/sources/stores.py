@@ -25,6 +25,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.getFileStatus(p).isFile())
+
+
 def has_data(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a committed Spark write."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS") or (

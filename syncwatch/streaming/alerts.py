@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from syncwatch import params, schemas
 from syncwatch.functions import text
 from syncwatch.operators import rules
-from syncwatch.session import fresh_dir, use_utc
+from syncwatch.session import fresh_dir, table_path, use_utc
 from syncwatch.sources import snapshots as snap
 from syncwatch.sources import stores
 from syncwatch.streaming.features import snapshot_stream
@@ -120,7 +120,7 @@ def _write_batch(out: str, df: DataFrame, batch_id: int) -> None:
     log_rows.write.mode("overwrite").parquet(f"{out}/alert_log/batch={batch_id}")
 
 
-def start(spark: SparkSession, folder: str, out: str, checkpoint: str, file_glob: str = "snapshots*.parquet", max_files: int | None = None):
+def start(spark: SparkSession, folder: str, out: str, checkpoint: str, file_glob: str = "*.parquet", max_files: int | None = None):
     use_utc(spark)
     stream = snapshot_stream(spark, folder, file_glob, max_files)
     passed = passed_alerts(object_candidates(stream))
@@ -144,6 +144,6 @@ def read_passed(spark: SparkSession, out: str) -> DataFrame:
 def alert_stream(spark: SparkSession, root: str) -> DataFrame:
     """Consumes the snapshots table as a stream; returns every passed alert."""
     run = fresh_dir(spark, "alert_stream")
-    q = start(spark, root, f"{run}/out", f"{run}/checkpoint", file_glob="snapshots.parquet")
+    q = start(spark, table_path(root, "snapshots"), f"{run}/out", f"{run}/checkpoint")
     q.awaitTermination()
     return read_passed(spark, f"{run}/out")

@@ -8,35 +8,34 @@ import pytest
 from pyspark.sql import functions as F
 
 from syncwatch.functions.times import ts_literal
-from syncwatch.operators import health, rowrules
+from syncwatch.operators import rowrules, rules
 from syncwatch.sources import snapshots as snap
 
-from .builders import AS_OF, connector, iso, snapshot_row, snapshots_df, sync
+from .builders import AS_OF, CONNECTOR_ID, connector, iso, snapshot_row, snapshots_df, sync
 
 
 def _health(spark, conns):
     rows = [snapshot_row(c, [sync({"s.t": 5})]) for c in conns]
     newest = snap.newest_per_connector(snap.current_snapshots(snapshots_df(spark, rows)), ts_literal(AS_OF))
-    stale = health.with_staleness(health.connector_status(newest), ts_literal(AS_OF))
-    cands = health.health_candidates(stale, ts_literal(AS_OF))
+    cands = rules.rule_candidates(newest, ts_literal(AS_OF)).filter("source = 'health'")
     return {(r["connector_id"], r["issue"]): r for r in cands.collect()}
 
 
 def test_broken_connector_is_critical(spark):
     got = _health(spark, [connector(sync_state="error", failed_at="2025-03-31T22:00:00Z")])
-    assert got[("test_conn", "broken")]["severity"] == "critical"
-    assert got[("test_conn", "broken")]["hours_failing"] == 2
+    assert got[(CONNECTOR_ID, "broken")]["severity"] == "critical"
+    assert got[(CONNECTOR_ID, "broken")]["hours_failing"] == 2
 
 
 def test_paused_connector_warns(spark):
     got = _health(spark, [connector(paused=True)])
-    assert ("test_conn", "paused") in got
-    assert got[("test_conn", "paused")]["severity"] == "warning"
+    assert (CONNECTOR_ID, "paused") in got
+    assert got[(CONNECTOR_ID, "paused")]["severity"] == "warning"
 
 
 def test_healthy_connector_is_not_broken(spark):
     got = _health(spark, [connector(succeeded_at=iso(AS_OF))])
-    assert ("test_conn", "broken") not in got
+    assert (CONNECTOR_ID, "broken") not in got
 
 
 def test_upper_case_error_counts_as_broken_and_wins_over_paused(spark):
@@ -48,7 +47,7 @@ def test_failed_update_state_gives_broken_and_delayed(spark):
     stale = iso(AS_OF - _dt.timedelta(hours=5))
     got = _health(spark, [connector(update_state="failed", succeeded_at=stale)])
     assert {k[1] for k in got} == {"broken", "delayed"}
-    assert got[("test_conn", "broken")]["sync_state"] == "scheduled"
+    assert got[(CONNECTOR_ID, "broken")]["sync_state"] == "syncing"
 
 
 def test_delay_boundary_is_strict(spark):
@@ -63,7 +62,7 @@ def test_delay_boundary_is_strict(spark):
 def test_offset_time_never_parses_so_never_delayed(spark):
     old = (AS_OF - _dt.timedelta(days=3)).strftime("%Y-%m-%dT%H:%M:%S") + "+00:00"
     got = _health(spark, [connector(succeeded_at=old)])
-    assert ("test_conn", "delayed") not in got
+    assert (CONNECTOR_ID, "delayed") not in got
 
 
 def test_rescheduled_only_when_not_broken_or_paused(spark):
@@ -76,7 +75,7 @@ def _rows(spark, pairs, **kw):
     """pairs: {table: (previous, current)}; None means absent from that sync."""
     prev = {t: p for t, (p, c) in pairs.items() if p is not None}
     cur = {t: c for t, (p, c) in pairs.items() if c is not None}
-    row = snapshot_row(connector(cid="c1", name="conn1"), [sync(cur), sync(prev)])
+    row = snapshot_row(connector(cid="c1", schema="conn1"), [sync(cur), sync(prev)])
     newest = snap.current_snapshots(snapshots_df(spark, [row]))
     out = rowrules.row_candidates(rowrules.sync_pair_align(newest), **kw).collect()
     return {r["table_name"]: (r["issue"], r["severity"], r["pct_change"]) for r in out}
