@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +33,8 @@ ANCHOR = 20
 _NO_ID = 2**63 - 1
 _RUN_BYTES = 8 << 20
 _BATCH_BYTES = 1 << 20
+#: Stretches of this much text are packed together, which compresses them well.
+_PACKED_BYTES = 2 << 20
 _STRETCHES = "bucket int, docs binary, tags binary, starts binary, lengths binary, text binary"
 
 
@@ -104,7 +107,7 @@ def _find_repeats(buckets: int):
         columns: dict[str, list[bytes]] = {name: [] for name in ("docs", "tags", "starts", "lengths", "text")}
         for batch in batches:
             for name, values in columns.items():
-                values += batch[name].to_pylist()
+                values += batch[name].to_pylist() if name != "text" else map(zstandard.decompress, batch[name].to_pylist())
         kinds = {"docs": np.int64, "tags": np.uint32, "starts": np.int64, "lengths": np.int64, "text": np.uint8}
         docs, tags, starts, lengths, text = (np.frombuffer(b"".join(columns.pop(k)), t) for k, t in kinds.items())
         begins = np.cumsum(lengths) - lengths
@@ -180,7 +183,7 @@ def find_repeats(docs: DataFrame, buckets: int | None = None, carry: tuple[str,
         known = np.sort(ta.mix(owner) ^ key)
         found = []
         ids = left["place"].to_numpy()
-        for row, data, offsets in ta.slices(left["text"]) if len(known) else ():
+        for row, data, offsets in ta.slices(left["text"], _PACKED_BYTES) if len(known) else ():
             text, anchor, start, spans = anchored_runs(data, offsets)
             pair = ta.mix(ids[row + text].view(np.uint64)) ^ anchor
             keep = known[np.minimum(np.searchsorted(known, pair), len(known) - 1)] == pair
@@ -194,7 +197,7 @@ def find_repeats(docs: DataFrame, buckets: int | None = None, carry: tuple[str,
             byte_cuts = np.append(0, np.cumsum(length))[cuts]
             parts = [ids[row + text], _tags(data, offsets)[text], start - offsets[text], length]
             columns = [[part[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])] for part in parts]
-            columns.append([joined[a:b].tobytes() for a, b in zip(byte_cuts[:-1], byte_cuts[1:])])
+            columns.append([zstandard.compress(joined[a:b].tobytes(), 5) for a, b in zip(byte_cuts[:-1], byte_cuts[1:])])
             arrays = [pa.array(used.astype(np.int32)), *(pa.array(c, pa.binary()) for c in columns)]
             found.append(pa.table(arrays, ["bucket", "docs", "tags", "starts", "lengths", "text"]))
         empty = pa.table([pa.array([], pa.int32()), *[pa.array([], pa.binary())] * 5], ["bucket", "docs", "tags", "starts", "lengths", "text"])
