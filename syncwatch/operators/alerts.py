@@ -58,8 +58,25 @@ def pending_ml_alerts(
     )
 
 
+PREDICTION_FACTS = (
+    "connector_id",
+    "table_name",
+    "sync_time",
+    "scored_at",
+    "rows_updated",
+    "anomaly_score",
+    "forecast_value",
+    "forecast_lower",
+    "forecast_upper",
+    "alert_reasons",
+)
+
+
 def ml_alerts(pending: DataFrame) -> DataFrame:
-    """Pending model anomalies as warnings; the name is the connector id."""
+    """Pending model anomalies as warnings; the name is the connector id.
+
+    ``details`` holds the whole prediction as JSON, nulls included.
+    """
     return pending.select(
         "connector_id",
         F.col("connector_id").alias("connector_name"),
@@ -70,6 +87,7 @@ def ml_alerts(pending: DataFrame) -> DataFrame:
         F.lit(ML).alias("issue"),
         F.lit("warning").alias("severity"),
         F.coalesce(F.col("alert_reasons"), F.lit("ML anomaly detected")).alias("reason"),
+        F.to_json(F.struct(*PREDICTION_FACTS), {"ignoreNullFields": "false"}).alias("details"),
     )
 
 
@@ -110,7 +128,7 @@ def candidates(rules: DataFrame, ml: DataFrame, fired_at: Column) -> DataFrame:
         "scored_at",
         fired_at.alias("fired_at"),
         "reason",
-        F.to_json(F.struct("connector_id", "table_name", "sync_time", "scored_at")).alias("details"),
+        "details",
         F.lit(3).alias("_src"),
         "sync_time",
     )

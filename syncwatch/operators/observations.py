@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from syncwatch.functions.times import raw_key
 from syncwatch.sources import snapshots as snap
 
 SUCCESS = "SUCCESSFUL"
@@ -92,16 +91,17 @@ def current_counts(snapshots: DataFrame) -> DataFrame:
 def observations(current: DataFrame) -> DataFrame:
     """One row count per series and snapshot time, from each snapshot's newest successful sync.
 
-    A snapshot copied under another connector's key repeats (series, time); the copy
+    A snapshot without a connector id gives none. A snapshot copied under another connector's key repeats (series, time); the copy
     whose key names the connector is kept, then the smallest key. The repeat check
     runs in a window partitioned by series, the same partitioning the feature
     windows use, so it costs no shuffle of its own.
     """
     if "counts" not in current.columns:
         current = newest_counts(current)
+    current = current.filter(F.col("connector.id").isNotNull())
     rows = current.select(
         "object_key",
-        (F.col("object_key") == raw_key(F.col("ingested_ts"), F.col("connector.id"))).alias("_key_ok"),
+        snap.names_connector().alias("_key_ok"),
         F.col("connector.id").alias("connector_id"),
         F.col("connector.schema").alias("connector_name"),
         F.col("connector.sync_frequency").alias("sync_frequency"),

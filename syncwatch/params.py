@@ -11,6 +11,10 @@ import datetime as _dt
 # Reference time of the batch jobs (UTC).
 AS_OF = _dt.datetime(2025, 4, 1, 0, 0, 0, tzinfo=_dt.timezone.utc)
 
+# The second landing period: its first hour and the reference time of jobs that read it.
+LATER_START = _dt.datetime(2025, 6, 29, tzinfo=_dt.timezone.utc)
+LATER_AS_OF = _dt.datetime(2025, 7, 1, tzinfo=_dt.timezone.utc)
+
 # Row-volume rules: percent thresholds and the hard critical cut of a drop.
 DROP_THRESHOLD_PCT = 20.0
 SPIKE_THRESHOLD_PCT = 200.0

@@ -19,9 +19,8 @@ RUN_COLUMNS = ("connector_id", "connector_name", "alert_type", "issue", "severit
 def rule_candidates(current: DataFrame, predictions: DataFrame, as_of) -> DataFrame:
     """Health, row and model candidates of one run at ``as_of`` (a timestamp column).
 
-    ``current`` may be all current snapshots or the incrementally kept newest row
-    per connector (``snapshots.merge_newest``); the result is the same as long as no
-    kept row is newer than ``as_of``.
+    ``current`` may be all current snapshots or the newest row per connector that
+    ``sources.newest`` keeps; the result is the same.
     """
     newest_rows = snap.newest_per_connector(current, as_of)
     r = rules.rule_candidates(newest_rows, as_of)
@@ -42,7 +41,8 @@ def pending_ml_alerts(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def ml_alerts(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     common.prepare(spark)
-    return alerts.ml_alerts(alerts.pending_ml_alerts(tables.ml_predictions(spark, root), common.as_of_col(as_of)))
+    pending = alerts.pending_ml_alerts(tables.ml_predictions(spark, root), common.as_of_col(as_of))
+    return alerts.ml_alerts(pending).drop("details")
 
 
 def alert_union(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -141,11 +141,11 @@ def run_alerts(
         "issue",
         "severity",
         "reason",
-        "details",
+        F.when(F.col("source") == "health", F.lit("{}")).otherwise(F.col("details")).alias("details"),
         "fired_at",
         F.col("fired_at").alias("created_at"),
     )
-    log.append(log_rows)
+    log.append(log_rows, unless=[*alerts.KEY, "fired_at"])
     if predictions_table is not None:
         from syncwatch import schemas
 
@@ -168,6 +168,12 @@ def alert_run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return _alert_run_dir(spark, root, as_of)[1]
 
 
+def alert_log_append(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Runs the hourly alert job and returns the rows that it appended to the alert log."""
+    run_dir, _ = _alert_run_dir(spark, root, as_of)
+    return stores.read_or_empty(spark, f"{run_dir}/alert_log", schemas.ALERT_LOG)
+
+
 def push_outbox(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     run_dir, _ = _alert_run_dir(spark, root, as_of)
     return spark.read.parquet(f"{run_dir}/push_outbox")

@@ -77,7 +77,7 @@ cur AS (
 OBSERVATIONS_CTE = CURRENT_SNAPSHOTS_CTE + """,
 obs_all AS (
   SELECT object_key,
-         object_key = 'raw/' || strftime(ingested_ts, '%Y/%m/%d/%H') || '/' || struct_extract(connector, 'id') || '.json' AS key_ok,
+         ends_with(object_key, '/' || struct_extract(connector, 'id') || '.json') AS key_ok,
          struct_extract(connector, 'id') AS connector_id,
          struct_extract(connector, 'schema') AS connector_name,
          struct_extract(connector, 'sync_frequency') AS sync_frequency,
@@ -90,7 +90,7 @@ obs AS (
          CAST(coalesce(e.value.rows_updated, e.value.rows_inserted, 0) AS BIGINT) AS rows_updated
   FROM (
     SELECT *, row_number() OVER (PARTITION BY connector_id, e.key, sync_time ORDER BY key_ok DESC NULLS LAST, object_key) AS rn
-    FROM obs_all
+    FROM obs_all WHERE connector_id IS NOT NULL
   ) WHERE rn = 1
 )"""
 
@@ -142,8 +142,10 @@ def sync_time_sql(col: str) -> str:
 STATUS_CTE = CURRENT_SNAPSHOTS_CTE + f""",
 newest AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY struct_extract(connector, 'id') ORDER BY ingested_ts DESC, object_key DESC) AS rn
-    FROM cur WHERE ingested_ts <= {AS_OF_SQL}
+    SELECT *, row_number() OVER (
+      PARTITION BY struct_extract(connector, 'id')
+      ORDER BY ingested_ts DESC, ends_with(object_key, '/' || struct_extract(connector, 'id') || '.json') DESC, object_key) AS rn
+    FROM cur WHERE ingested_ts <= {AS_OF_SQL} AND struct_extract(connector, 'id') IS NOT NULL
   ) WHERE rn = 1
 ),
 status AS (

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncwatch.operators import health, rowrules
+from syncwatch import params
+from syncwatch.operators import health, rowrules, timelines
 from syncwatch.plans import common
+from syncwatch.session import fresh_dir
 from syncwatch.sources import snapshots as snap
 from syncwatch.sources import tables
+from syncwatch.sources.newest import NewestSnapshots
 
 
 def newest(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -52,6 +55,25 @@ def group_health_summary(spark: SparkSession, root: str, as_of=None) -> DataFram
     return health.group_health_summary(stale_status(spark, root, as_of), groups, common.as_of_col(as_of))
 
 
+def connector_latest(spark: SparkSession, root: str, as_of=params.LATER_AS_OF) -> DataFrame:
+    """Each connector's newest snapshot, from the first landing period and then day by day of the second."""
+    common.prepare(spark)
+    at = common.as_of_col(as_of)
+    kept = NewestSnapshots(spark, fresh_dir(spark, "connector_latest"))
+    kept.update(tables.snapshots(spark, root), at)
+    later = tables.read_table(spark, root, "snapshots_later")
+    landed_on = F.to_date("landed_at")
+    for day in sorted(r["day"] for r in later.select(landed_on.alias("day")).distinct().collect()):
+        kept.update(later.filter(landed_on == F.lit(day)), at)
+    return kept.read(at).select(F.col("connector.id").alias("connector_id"), "object_key", "ingested_ts", "connector", "history")
+
+
+def connector_outages(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """When each connector broke, when it recovered and how long it was down."""
+    common.prepare(spark)
+    return timelines.outages(timelines.connector_states(tables.snapshots(spark, root)), common.as_of_col(as_of))
+
+
 def last_two_syncs(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return rowrules.last_two_syncs(newest(spark, root, as_of))
 
@@ -135,3 +157,21 @@ SELECT * FROM row_alerts_sev WHERE issue = 'drop'"""
 
 ROWS_SPIKE_SQL = f"""WITH {common.STATUS_CTE}
 SELECT * FROM row_alerts_sev WHERE issue = 'spike'"""
+
+
+CONNECTOR_OUTAGES_SQL = f"""WITH {common.CURRENT_SNAPSHOTS_CTE},
+one AS (
+  SELECT connector.id AS connector_id, ingested_ts AS ts,
+         coalesce(lower(connector.status.sync_state) IN ('error', 'broken', 'incomplete', 'failed'), false)
+           OR coalesce(lower(connector.status.update_state) IN ('error', 'broken', 'incomplete', 'failed'), false) AS down
+  FROM cur WHERE connector.id IS NOT NULL AND ingested_ts <= {common.AS_OF_SQL}
+  QUALIFY row_number() OVER (
+    PARTITION BY connector.id, ingested_ts ORDER BY ends_with(object_key, '/' || connector.id || '.json') DESC, object_key) = 1
+),
+ends AS (
+  SELECT d.connector_id, d.ts, (SELECT min(u.ts) FROM one u WHERE u.connector_id = d.connector_id AND u.ts > d.ts AND NOT u.down) AS recovered_at
+  FROM one d WHERE d.down
+)
+SELECT connector_id, min(ts) AS started_at, recovered_at, count(*) AS n_snapshots,
+       CAST(floor((epoch_us(coalesce(recovered_at, {common.AS_OF_SQL})) - epoch_us(min(ts))) / 60000000) AS BIGINT) AS down_minutes
+FROM ends GROUP BY connector_id, recovered_at"""

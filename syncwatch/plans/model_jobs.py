@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from syncwatch import params
 from syncwatch.functions import text
@@ -59,28 +60,37 @@ class ModelStore:
         self.forecast = stores.VersionedTable(spark, f"{path}/forecast")
 
     @staticmethod
-    def _merge(table: stores.VersionedTable, new: DataFrame, key: list[str]) -> DataFrame:
+    def _merge(table: stores.VersionedTable, new: DataFrame, key: list[str], trained_at) -> DataFrame:
+        new = new.withColumn("trained_at", F.lit(None).cast("timestamp") if trained_at is None else trained_at)
+        # Written first: the merge reads the models twice, and fitting them is the costly part.
+        new = stores.materialize(table.spark, new, f"{table.path}/_fitted")
         old = table.read(new.schema)
         merged = new if old is None else new.unionByName(old.join(new.select(*key), key, "left_anti"))
         return table.spark.read.schema(new.schema).parquet(table.write(merged))
 
-    def save_anomaly(self, models: DataFrame) -> DataFrame:
-        return self._merge(self.anomaly, models, list(SERIES))
+    def save_anomaly(self, models: DataFrame, trained_at=None) -> DataFrame:
+        return self._merge(self.anomaly, models, list(SERIES), trained_at)
 
-    def save_forecast(self, models: DataFrame) -> DataFrame:
-        return self._merge(self.forecast, models, ["connector_id"])
+    def save_forecast(self, models: DataFrame, trained_at=None) -> DataFrame:
+        return self._merge(self.forecast, models, ["connector_id"], trained_at)
 
     def load_anomaly(self) -> DataFrame | None:
-        return self.anomaly.read(anomaly.MODEL_SCHEMA)
+        return self.anomaly.read(_stored(anomaly.MODEL_SCHEMA))
 
     def load_forecast(self) -> DataFrame | None:
-        return self.forecast.read(forecast.MODEL_SCHEMA)
+        return self.forecast.read(_stored(forecast.MODEL_SCHEMA))
 
 
-def train_models(spark: SparkSession, window_rows: DataFrame, store: ModelStore) -> tuple[DataFrame, DataFrame]:
+def _stored(model: T.StructType) -> T.StructType:
+    return T.StructType([*model.fields, T.StructField("trained_at", T.TimestampType())])
+
+
+def train_models(
+    spark: SparkSession, window_rows: DataFrame, store: ModelStore, trained_at=None
+) -> tuple[DataFrame, DataFrame]:
     """Fits both model families and saves them; returns the stored model tables."""
-    a = store.save_anomaly(fit_anomaly_models(window_rows))
-    f = store.save_forecast(fit_forecast_models(window_rows))
+    a = store.save_anomaly(fit_anomaly_models(window_rows), trained_at)
+    f = store.save_forecast(fit_forecast_models(window_rows), trained_at)
     return a, f
 
 

@@ -139,6 +139,7 @@ CONNECTOR_GROUPS = T.StructType(
 
 TABLES = {
     "snapshots": SNAPSHOTS,
+    "snapshots_later": SNAPSHOTS,
     "connector_pages": CONNECTOR_PAGES,
     "history_responses": HISTORY_RESPONSES,
     "alert_log": ALERT_LOG,

@@ -8,7 +8,7 @@ A rerun within the hour lands a second object under the same key with a later
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from syncwatch.functions.times import hour_path, parse_run_time
@@ -69,11 +69,22 @@ def current_summary(snapshots: DataFrame) -> DataFrame:
     return pick_current(narrow)
 
 
+def names_connector() -> Column:
+    """Whether an object's key names the connector it holds (copies land under other connectors' keys)."""
+    return F.col("object_key").endswith(F.concat(F.lit("/"), F.col("connector.id"), F.lit(".json")))
+
+
 def newest_per_connector(current: DataFrame, as_of) -> DataFrame:
-    """Each connector's newest current snapshot with a run time at or before ``as_of``."""
-    w = Window.partitionBy(F.col("connector.id")).orderBy(F.col("ingested_ts").desc(), F.col("object_key").desc())
+    """Each connector's newest current snapshot with a run time at or before ``as_of``.
+
+    Of several with one run time, the object whose key names the connector wins, then
+    the smallest key. Snapshots without a connector id belong to nobody and are left out.
+    """
+    w = Window.partitionBy(F.col("connector.id")).orderBy(
+        F.col("ingested_ts").desc(), names_connector().desc(), F.col("object_key")
+    )
     return (
-        current.filter(F.col("ingested_ts") <= as_of)
+        current.filter((F.col("ingested_ts") <= as_of) & F.col("connector.id").isNotNull())
         .withColumn("_pick", F.row_number().over(w))
         .filter(F.col("_pick") == 1)
         .drop("_pick")
@@ -106,20 +117,3 @@ def quarantined(snapshots: DataFrame) -> DataFrame:
 def valid_snapshots(snapshots: DataFrame) -> DataFrame:
     """Rows that pass every check, in the input schema."""
     return quarantine_reason(snapshots).filter(F.col("reason").isNull()).drop("reason")
-
-
-def merge_newest(previous: DataFrame | None, new_snapshots: DataFrame) -> DataFrame:
-    """Each connector's newest snapshot, updated with newly landed objects.
-
-    ``previous`` is the result of an earlier call (or None); ``new_snapshots`` are the
-    raw rows landed since. An hourly job keeps this small table (one row per
-    connector) instead of rescanning every landed hour: a rerun with a later run
-    time replaces the connector's row, a late older object does not.
-    """
-    fresh = current_snapshots(new_snapshots)
-    if previous is not None:
-        fresh = previous.select(*fresh.columns).unionByName(fresh)
-    w = Window.partitionBy(F.col("connector.id")).orderBy(
-        F.col("ingested_ts").desc(), F.col("landed_at").desc(), F.col("object_key").desc()
-    )
-    return fresh.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).drop("_pick")

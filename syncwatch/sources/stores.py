@@ -63,8 +63,13 @@ class AppendLog:
         appended = read_or_empty(self.spark, self.path, self.base.schema)
         return self.base.unionByName(appended)
 
-    def append(self, rows: DataFrame) -> None:
-        rows.select(*self.base.columns).write.mode("append").parquet(self.path)
+    def append(self, rows: DataFrame, unless: list[str] = ()) -> None:
+        """Appends ``rows``; those whose ``unless`` columns match an appended row are left out (a retry)."""
+        new = rows.select(*self.base.columns)
+        if unless and has_data(self.spark, self.path):
+            logged = self.spark.read.schema(self.base.schema).parquet(self.path).select(*unless)
+            new = new.join(logged, list(unless), "left_anti").select(*self.base.columns)
+        new.write.mode("append").parquet(self.path)
 
 
 class VersionedTable:

@@ -19,6 +19,11 @@ def snapshots(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "snapshots")
 
 
+def all_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Both landing periods, before and after the pause, as one history."""
+    return snapshots(spark, root).unionByName(read_table(spark, root, "snapshots_later"))
+
+
 def alert_log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "alert_log")
 

@@ -36,7 +36,7 @@ def test_model_store_keeps_skipped_models(spark):
     store = model_jobs.ModelStore(spark, tempfile.mkdtemp(prefix="run-"))
 
     def models(keys, offset):
-        rows = [(c, t, 40, 5, 40, offset, 0.05, [0.0], [1.0], [0], [-1], [0.0], [-1], [-1], [40]) for c, t in keys]
+        rows = [(c, t, 40, 5, 40, offset, 0.05, [0.0], [1.0], [0], [-1], [0.0], [-1], [-1], [40], 0.1) for c, t in keys]
         return spark.createDataFrame(rows, anomaly.MODEL_SCHEMA)
 
     store.save_anomaly(models([("c", "a"), ("c", "b")], -0.5))

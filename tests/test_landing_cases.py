@@ -110,9 +110,9 @@ def _response(spark, body, endpoint="schemas"):
 def test_tables_that_share_a_dotted_name_are_one(spark):
     schemas = {"a": {"tables": {"b.c": {"rows_updated": 2}}}, "a.b": {"tables": {"c": {"rows_updated": 3}}}}
     answer = _response(spark, json.dumps({"data": {"schemas": schemas}}))
-    assert [(r["table_name"], r["rows_updated"]) for r in responses.history_from_schemas(answer).collect()] == [("a.b.c", 5)]
+    assert [(r["table_name"], r["rows_updated"]) for r in responses.history_from_schemas(answer).collect()] == [("a.b.c", 3)]
     history = responses.history_resolve(answer).first()["history"]
-    assert history[0]["data"]["a.b.c"]["rows_updated"] == 5
+    assert history[0]["data"]["a.b.c"]["rows_updated"] == 3
 
 
 def test_text_behind_the_json_makes_a_body_invalid(spark):

@@ -138,23 +138,3 @@ def test_offset_times_parse_when_accepted(spark):
     loose = [r[0] for r in df.select(parse_sync_time("s", accept_offsets=True)).collect()]
     assert strict[0] is None and strict[1] is not None and strict[2] is not None and strict[3] is None
     assert loose[0] == loose[1] and loose[3] is None
-
-
-def test_newest_kept_hour_by_hour_equals_whole_table(spark, root):
-    import os
-
-    from syncwatch.sources import tables
-
-    from .oracle import rows_of_spark
-
-    path = os.path.join(root, "odd")
-    raw = tables.snapshots(spark, path)
-    days = sorted(r["d"] for r in raw.select(F.substring("object_key", 5, 10).alias("d")).distinct().collect() if r["d"])
-    kept = None
-    for d in days:
-        batch = raw.filter(F.substring("object_key", 5, 10) == d)
-        kept = snap.merge_newest(kept, batch)
-        kept = spark.createDataFrame(kept.collect(), kept.schema)
-    whole = snap.newest_per_connector(snap.current_snapshots(raw), ts_literal(AS_OF + _dt.timedelta(days=3650)))
-    cols = ["object_key", "ingested_at", "connector"]
-    assert sorted(rows_of_spark(kept.select(*cols)), key=str) == sorted(rows_of_spark(whole.select(*cols)), key=str)
