@@ -38,51 +38,62 @@ _BLOCKS = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BOILERPLATE = frozenset("nav footer aside form menu dialog".split())
-_BOILERPLATE_ROLES = re.compile(r"\brole\s*=\s*[\"']?(navigation|banner|contentinfo|complementary|search|dialog|alert)", re.I)
-_BOILERPLATE_NAMES = re.compile(
-    r"(^|[\s_-])(ads?|adverts?|advertisement|banner|sponsored|promo|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
-    r"sidebar|side-bar|nav|navbar|navigation|menu|breadcrumbs?|footer|site-header|page-header|masthead|comments?|disqus|replies|"
-    r"share|sharing|social|related|recommended|widget|login|signup)([\s_-]|$)",
-    re.I,
+_BOILERPLATE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert".split())
+#: Whole classes and ids; "no-sidebar" or "text-widget" say nothing about an element that "sidebar" or "widget" would.
+_BOILERPLATE_NAMES = frozenset(
+    "ad ads advert adverts advertisement ad-banner ad-container ad-slot ad-wrapper banner sponsored promo cookie cookies cookie-banner "
+    "cookie-bar cookie-consent cookie-notice consent notice popup modal newsletter newsletter-signup subscribe sidebar side-bar "
+    "left-sidebar right-sidebar sidebar-left sidebar-right nav navbar navigation main-nav site-nav main-navigation site-navigation "
+    "post-navigation menu main-menu breadcrumb breadcrumbs footer site-footer page-footer site-header page-header masthead comment "
+    "comments comment-list comments-area disqus disqus-thread replies share share-buttons sharing social social-links social-share "
+    "related related-articles related-posts recommended widget widget-area login login-form signup signup-form".split()
 )
-_NAMES = re.compile(r"\b(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: Places for reader comments and hints at other pages, which are often article elements themselves.
+_OTHER_ARTICLES = frozenset(
+    "aside comment comments comment-list comments-area disqus disqus-thread replies related related-articles related-posts recommended".split()
+)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 
 
-def _is_boilerplate(name: str, attributes: str, in_article: bool) -> bool:
+def _boilerplate(name: str, attributes: str, in_article: bool) -> set[str]:
+    """What marks an element as boilerplate: its own name, its role, classes or id."""
     if name in _BOILERPLATE or (name == "header" and not in_article):
-        return True
+        return {name}
     if name in ("html", "body", "article", "main") or not attributes:
-        return False
-    return bool(_BOILERPLATE_ROLES.search(attributes)) or any(
-        _BOILERPLATE_NAMES.search(next(filter(None, m), "")) for m in _NAMES.findall(attributes)
-    )
+        return set()
+    marks: set[str] = set()
+    for key, *values in _ATTRIBUTE.findall(attributes):
+        listed = {"class": _BOILERPLATE_NAMES, "id": _BOILERPLATE_NAMES, "role": _BOILERPLATE_ROLES}.get(key.lower())
+        if listed:
+            marks |= listed.intersection("".join(values).lower().replace("_", "-").split())
+    return marks
 
 
 def lines(page: str) -> list[tuple[str, int, bool]]:
     """Text, length without link text, and whether an article element holds it, for each block line.
 
-    A boilerplate line keeps its place with an empty text.
+    A boilerplate element keeps its place as one line with an empty text. It is not boilerplate if it holds
+    an article element, except for comments and hints at other pages beside the article.
     """
     page = _UNSEEN.sub(" ", page)
-    found: list[tuple[str, int, bool]] = []
+    found: list[tuple[str, int, bool, int]] = []  # with the innermost boilerplate element around the line, 0 for none
     text: list[str] = []
     stack: list[tuple[str, bool]] = []
-    hidden = articles = links = 0
-    linked = 0
+    boxes: list[tuple[int, set[str]]] = [(0, set())]  # boilerplate elements: the one around it, and its marks
+    holders: set[int] = set()  # boilerplate elements around an article element
+    around = articles = links = linked = 0
 
     def end_line() -> None:
         nonlocal linked
         if text:
             line = " ".join(html.unescape("".join(text)).split())
             own = max(0, len(line) - linked)
-            found.append((line, own if 2 * own >= len(line) else 0, articles > 0))  # mostly links: a menu
+            found.append((line, own if 2 * own >= len(line) else 0, articles > 0, around))  # mostly links: a menu
             text.clear()
         linked = 0
 
     def add(piece: str) -> None:
         nonlocal linked
-        if hidden:
-            return
         text.append(piece)
         if links:
             linked += len(piece.strip())
@@ -103,7 +114,7 @@ def lines(page: str) -> list[tuple[str, int, bool]]:
             if any(name == open_name for open_name, _ in stack):
                 while stack:
                     open_name, hides = stack.pop()
-                    hidden -= hides
+                    around = boxes[around][0] if hides else around
                     articles -= open_name in ("article", "main")
                     if open_name == name:
                         break
@@ -111,19 +122,29 @@ def lines(page: str) -> list[tuple[str, int, bool]]:
         elif name in _BLOCKS and name not in _VOID:
             if name == "p":  # a paragraph ends where the next one begins
                 while stack and stack[-1][0] == "p":
-                    hidden -= stack.pop()[1]
-            hides = _is_boilerplate(name, tag[3], articles > 0)
-            if hides:
-                found.append(("", 0, articles > 0))
-            stack.append((name, hides))
-            hidden += hides
-            articles += name in ("article", "main")
+                    around = boxes[around][0] if stack.pop()[1] else around
+            why = _boilerplate(name, tag[3], articles > 0)
+            if why:
+                found.append(("", 0, articles > 0, around))
+                boxes.append((around, why))
+                around = len(boxes) - 1
+            stack.append((name, bool(why)))
+            if name in ("article", "main"):
+                articles += 1
+                holders.add(around)
         elif name == "a":
             links += 1
     if at < len(page):
         add(re.sub(r"<[^>]*\Z", "", page[at:]))
     end_line()
-    return found
+    beside = any(line and inside and not box for line, _, inside, box in found)
+    for box in range(len(boxes) - 1, 0, -1):
+        if box in holders:
+            holders.add(boxes[box][0])
+    shown = [True]
+    for box, (outer, why) in enumerate(boxes[1:], 1):
+        shown.append(shown[outer] and box in holders and not (beside and why & _OTHER_ARTICLES))
+    return [(line, own, inside) for line, own, inside, box in found if shown[box]]
 
 
 def main_text(page: str | None, window: int = WINDOW, max_gap: int = MAX_GAP) -> str:

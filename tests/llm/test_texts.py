@@ -31,6 +31,18 @@ def test_page_text_with_and_without_an_article_element(spark):
     assert tuple(html_text.extract(pages).first()) == (1, None, "", 0)
 
 
+def test_page_text_inside_elements_named_like_boilerplate():
+    for names in ("content no-sidebar", "elementor-widget elementor-widget-text-editor", "has-menu"):
+        for page in ('<div class="{}"><p>Some text.</div>', '<div id=x class="{}"><article>Some text.</article></div>', '<article><div class="{}">Some text.</div></article>'):
+            assert html_text.main_text(page.format(names)) == "Some text."
+    for around in ("div class=sidebar", "div role=banner", "form", "aside"):
+        page = f"<{around}><p>Hello<main><p>Some text.</main></{around.split()[0]}>"
+        assert html_text.main_text(page) == "Some text."
+    page = '<main><h1>Title</h1><div class="widget"><article>Some text.</article></div><div id="comments"><article>Nice!</article></div></main>'
+    assert html_text.main_text(page) == "Title\n\nSome text."
+    assert html_text.main_text('<p>Some text.<div data-id="menu" title="class=menu">More.</div><div class="big Menu">Home</div>') == "Some text.\n\nMore."
+
+
 def test_fingerprints_meet_the_next_document(spark):
     rows = corpus()
     found = {r["doc_id"]: r for r in lz_fingerprint.fingerprint_with_edits(documents(spark, rows), ranges=5).collect()}
