@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,11 +26,16 @@ from pyspark.sql import functions as F
 WINDOW = 3
 MAX_GAP = 6
 
-#: Elements whose content is never text of the page.
+#: Comments, code and the page's head. A head without an end tag is read element by element: it ends where text begins.
 _UNSEEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|head|noscript|template|svg|iframe|object|select|textarea|button)\b[^>]*>.*?(?:</\1\s*>|\Z)",
+    r"<!--.*?(?:-->|\Z)"
+    r"|<head(?=[\s/>])[^>]*>[^<]*+(?:<(?!/head\b|(?!(?:title|base|link|meta|style|script|noscript|template|object)\b)[a-z])[^<]*+)*+</head\s*>"
+    r"|<(script|style)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<title(?=[\s/>])[^>]*>(?:(?:(?!</?(?:head|body|title)\b).)*+</title\s*>|[^<]*)",
     re.S | re.I,
 )
+#: Elements whose content is no text of the page, as far as they are closed.
+_EMBEDDED = re.compile(r"<(/?)(noscript|template|svg|iframe|object|select|textarea|button)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>", re.I)
 _TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>")
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -69,13 +75,37 @@ def _boilerplate(name: str, attributes: str, in_article: bool) -> set[str]:
     return marks
 
 
+def _without_unseen(page: str) -> str:
+    """The page without elements that show no text; of one that is never closed only the tag is ignored."""
+    page = _UNSEEN.sub(" ", page)
+    opened: list[tuple[str, int]] = []
+    n_opened: Counter[str] = Counter()
+    spans: list[tuple[int, int]] = []
+    for tag in _EMBEDDED.finditer(page):
+        name = tag[2].lower()
+        if not tag[1]:
+            if name != "svg" or not tag[0].endswith("/>"):
+                opened.append((name, tag.start()))
+                n_opened[name] += 1
+        elif n_opened[name]:
+            last = ""
+            while last != name:
+                last, start = opened.pop()
+                n_opened[last] -= 1
+            while spans and spans[-1][0] > start:
+                spans.pop()
+            spans.append((start, tag.end()))
+    ends = [0, *(end for _, end in spans)]
+    return " ".join(page[end:start] for end, start in zip(ends, [*(start for start, _ in spans), len(page)]))
+
+
 def lines(page: str) -> list[tuple[str, int, bool]]:
     """Text, length without link text, and whether an article element holds it, for each block line.
 
     A boilerplate element keeps its place as one line with an empty text. It is not boilerplate if it holds
     an article element, except for comments and hints at other pages beside the article.
     """
-    page = _UNSEEN.sub(" ", page)
+    page = _without_unseen(page)
     found: list[tuple[str, int, bool, int]] = []  # with the innermost boilerplate element around the line, 0 for none
     text: list[str] = []
     stack: list[tuple[str, bool]] = []

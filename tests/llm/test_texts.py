@@ -43,6 +43,17 @@ def test_page_text_inside_elements_named_like_boilerplate():
     assert html_text.main_text('<p>Some text.<div data-id="menu" title="class=menu">More.</div><div class="big Menu">Home</div>') == "Some text.\n\nMore."
 
 
+def test_page_text_after_elements_without_an_end_tag():
+    """Made-up pages with end tags left out, as the standard allows or by mistake."""
+    head = '<html><head><meta charset=utf-8><title>A <b> title</title><style>p{}</style><script>if (a<b) "</p>"</script>'
+    for before in (
+        head, head + "<body>", head + "</head><body>", "<head><title>T<body>", "<head><style>p{}</head>", '<svg class="icon"/>', "<p><svg/><svg><path/></svg>",
+        "<svg><svg><text>x</text></svg><text>y</text></svg>", "<button>", "<iframe src=x />", "<button-group>", "<select><option>x</select>",
+    ):
+        assert html_text.main_text(before + "<p>Some text.<p>More <svg/>text.") == "Some text.\n\nMore text.", before
+    assert html_text.main_text("<p>Some text.<script>var a") == "Some text."
+
+
 def test_fingerprints_meet_the_next_document(spark):
     rows = corpus()
     found = {r["doc_id"]: r for r in lz_fingerprint.fingerprint_with_edits(documents(spark, rows), ranges=5).collect()}
