@@ -1,11 +1,13 @@
 """Main text of web pages by the distribution of text over lines.
 
-Markup is stripped into lines, one for each block element. Text inside menus, page headers,
-footers, sidebars, notices, adverts, forms and reader comments, and link text, counts as no
-text. The text lengths are summed over a sliding window of lines: the article starts where
-the sum surges from nothing and ends where it dives back. Of several such stretches the one
-with the most text is the article, and its neighbours join it while the gap is short. Where
-the page marks its article (``article`` or ``main``), only lines inside are considered.
+Markup is stripped into lines, one for each block element. Menus, page headers, footers,
+sidebars, notices, adverts, forms and reader comments are left out. Where the page marks its
+article (``article`` or ``main``), that is the text. Elsewhere the text lengths, link text not
+counted, are summed over a sliding window of lines: a stretch of text starts where the sum
+surges from nothing and ends where it dives back. The article is the stretch with the most text
+and all that belong to it, however short: those in the same outermost container, those straight
+in the body, and those with few links to other pages between. Only text in another container
+beyond a long list of such links is left out. Contents lists never part an article.
 
 Null, empty and text-free pages give an empty text. Markup that is cut off or never closed
 is read as far as it goes.
@@ -17,6 +19,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +45,8 @@ _BLOCKS = frozenset(
     "form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th "
     "thead tr ul".split()
 )
+#: Elements that hold a part of the page.
+_CONTAINERS = frozenset("center div section table".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BOILERPLATE = frozenset("nav footer aside form menu dialog".split())
 _BOILERPLATE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert".split())
@@ -58,6 +63,7 @@ _BOILERPLATE_NAMES = frozenset(
 _OTHER_ARTICLES = frozenset(
     "aside comment comments comment-list comments-area disqus disqus-thread replies related related-articles related-posts recommended".split()
 )
+_CONTENTS_LINK = re.compile(r"\bhref\s*=\s*[\"']?#\w", re.I)
 _ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 
 
@@ -99,33 +105,44 @@ def _without_unseen(page: str) -> str:
     return " ".join(page[end:start] for end, start in zip(ends, [*(start for start, _ in spans), len(page)]))
 
 
-def lines(page: str) -> list[tuple[str, int, bool]]:
-    """Text, length without link text, and whether an article element holds it, for each block line.
+class Line(NamedTuple):
+    text: str
+    own: int  #: length without link text; 0 if most of it is links
+    in_article: bool
+    container: int  #: outermost container, 0 for text straight in the body
+    leads_away: bool  #: has links to other pages
+    box: int  #: innermost boilerplate element around it, 0 for none
 
-    A boilerplate element keeps its place as one line with an empty text. It is not boilerplate if it holds
-    an article element, except for comments and hints at other pages beside the article.
+
+def lines(page: str) -> list[Line]:
+    """The block lines with text, without those in boilerplate.
+
+    An element that holds an article element is not boilerplate, except for comments and hints at other
+    pages beside the article.
     """
     page = _without_unseen(page)
-    found: list[tuple[str, int, bool, int]] = []  # with the innermost boilerplate element around the line, 0 for none
+    found: list[Line] = []
     text: list[str] = []
-    stack: list[tuple[str, bool]] = []
+    stack: list[tuple[str, bool, int]] = [("", False, 0)]  # name, whether it is boilerplate, outermost container
     boxes: list[tuple[int, set[str]]] = [(0, set())]  # boilerplate elements: the one around it, and its marks
     holders: set[int] = set()  # boilerplate elements around an article element
-    around = articles = links = linked = 0
+    around = articles = linked = containers = 0
+    link = 0  # open elements where the current link began, 0 outside links
+    leads_away = False
 
     def end_line() -> None:
-        nonlocal linked
-        if text:
-            line = " ".join(html.unescape("".join(text)).split())
+        nonlocal linked, leads_away
+        line = " ".join(html.unescape("".join(text)).split())
+        if line:
             own = max(0, len(line) - linked)
-            found.append((line, own if 2 * own >= len(line) else 0, articles > 0, around))  # mostly links: a menu
-            text.clear()
-        linked = 0
+            found.append(Line(line, own if 2 * own >= len(line) else 0, articles > 0, stack[-1][2], leads_away, around))
+        text.clear()
+        linked, leads_away = 0, False
 
     def add(piece: str) -> None:
         nonlocal linked
         text.append(piece)
-        if links:
+        if link:
             linked += len(piece.strip())
 
     at = 0
@@ -141,63 +158,73 @@ def lines(page: str) -> list[tuple[str, int, bool]]:
         if name in _BLOCKS:
             end_line()
         if tag[1]:
-            if any(name == open_name for open_name, _ in stack):
+            if any(name == open_name for open_name, *_ in stack):
                 while stack:
-                    open_name, hides = stack.pop()
+                    open_name, hides, _ = stack.pop()
                     around = boxes[around][0] if hides else around
                     articles -= open_name in ("article", "main")
                     if open_name == name:
                         break
-            links = max(0, links - (name == "a"))
+            if name == "a" or len(stack) < link:  # a link ends with the element that it stands in
+                link = 0
         elif name in _BLOCKS and name not in _VOID:
             if name == "p":  # a paragraph ends where the next one begins
                 while stack and stack[-1][0] == "p":
                     around = boxes[around][0] if stack.pop()[1] else around
+                link = link if len(stack) >= link else 0
             why = _boilerplate(name, tag[3], articles > 0)
             if why:
-                found.append(("", 0, articles > 0, around))
                 boxes.append((around, why))
                 around = len(boxes) - 1
-            stack.append((name, bool(why)))
+            container = stack[-1][2]
+            if not container and name in _CONTAINERS:
+                containers += 1
+                container = containers
+            stack.append((name, bool(why), container))
             if name in ("article", "main"):
                 articles += 1
                 holders.add(around)
         elif name == "a":
-            links += 1
+            link = len(stack) if re.search(r"\bhref\b", tag[3], re.I) else 0
+            leads_away |= link > 0 and not _CONTENTS_LINK.search(tag[3])
     if at < len(page):
         add(re.sub(r"<[^>]*\Z", "", page[at:]))
     end_line()
-    beside = any(line and inside and not box for line, _, inside, box in found)
+    beside = any(line.in_article and not line.box for line in found)
     for box in range(len(boxes) - 1, 0, -1):
         if box in holders:
             holders.add(boxes[box][0])
     shown = [True]
     for box, (outer, why) in enumerate(boxes[1:], 1):
         shown.append(shown[outer] and box in holders and not (beside and why & _OTHER_ARTICLES))
-    return [(line, own, inside) for line, own, inside, box in found if shown[box]]
+    return [line for line in found if shown[line.box]]
 
 
 def main_text(page: str | None, window: int = WINDOW, max_gap: int = MAX_GAP) -> str:
     """The article of a page, its blocks joined by an empty line."""
     found = lines(page or "")
-    marked = any(inside and line for line, _, inside in found)
-    if marked:
-        found = [(line, len(line), True) if inside else ("", 0, False) for line, _, inside in found]
-    sizes = np.array([size for _, size, _ in found], dtype=np.int64)
+    if any(line.in_article for line in found):
+        return "\n\n".join(line.text for line in found if line.in_article)
+    places = [k for k, line in enumerate(found) if line.own or line.leads_away]
+    sizes = np.array([found[k].own for k in places], dtype=np.int64)
     if not sizes.any():
         return ""
     sums = np.convolve(sizes, np.ones(window, dtype=np.int64))[: len(sizes)]  # of a line and those before it
     full = np.concatenate([[False], sums > 0, [False]])
-    surges, dives = np.flatnonzero(~full[:-1] & full[1:]), np.flatnonzero(full[:-1] & ~full[1:])
-    weights = np.array([sizes[a:b].sum() for a, b in zip(surges, dives)])
-    first = last = int(weights.argmax())
-    near = [marked or surges[k + 1] - dives[k] <= max_gap for k in range(len(surges) - 1)]
-    while first > 0 and near[first - 1] and (marked or 4 * weights[first - 1] >= weights[first]):
+    starts, dives = np.flatnonzero(~full[:-1] & full[1:]), np.flatnonzero(full[:-1] & ~full[1:])
+    ends = [np.flatnonzero(sizes[:dive])[-1] for dive in dives]
+
+    def belong(k: int) -> bool:
+        """Whether a stretch and the next one are parts of one text."""
+        before, after = found[places[ends[k]]].container, found[places[starts[k + 1]]].container
+        return before == after or not before or not after or starts[k + 1] - dives[k] <= max_gap
+
+    first = last = int(np.argmax([sizes[a:b].sum() for a, b in zip(starts, dives)]))
+    while first > 0 and belong(first - 1):
         first -= 1
-    while last + 1 < len(surges) and near[last] and (marked or 4 * weights[last + 1] >= weights[last]):
+    while last + 1 < len(starts) and belong(last):
         last += 1
-    end = np.flatnonzero(sizes[: dives[last]])[-1] + 1
-    return "\n\n".join(line for line, _, _ in found[surges[first] : end] if line)
+    return "\n\n".join(line.text for line in found[places[starts[first]] : places[ends[last]] + 1])
 
 
 def extract(pages: DataFrame) -> DataFrame:

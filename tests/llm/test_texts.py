@@ -54,6 +54,20 @@ def test_page_text_after_elements_without_an_end_tag():
     assert html_text.main_text("<p>Some text.<script>var a") == "Some text."
 
 
+def test_page_text_on_both_sides_of_lists_and_boxes():
+    body = "<p>" + "A long text. " * 50
+    wanted = ["Title", "Intro.", ("A long text. " * 50).strip(), "The end."]
+    contents, links = ("".join(f'<li><a href="{to}{k}">Part {k}</a>\n' for k in range(20)) for to in ("#p", "/p"))
+    boxes = '<div class="ad">Buy</div>\n<div class="share"><a href="/x">Share</a></div>\n' * 10
+    for between in ("".join(contents.splitlines()[:3]), contents, links, boxes, '<li><a href="#p">Part'):
+        page = f"<div><h1>Title</h1><p>Intro.</p><ul>{between}</ul>{body}</p>{boxes}<p>The end.</div>"
+        for whole in (page, page.replace("<div><h1>", "<h1>"), f"<body>{page}"):
+            assert [t for t in html_text.main_text(whole).split("\n\n") if not t.startswith("Part")] == wanted
+    apart = f"<div><h1>Title</h1><p>Intro.</div>\n\n<ul>{contents}</ul>\n<div>\n<div>{body}</div></div>{boxes}<div>The end.</div>"
+    assert [t for t in html_text.main_text(apart).split("\n\n") if not t.startswith("Part")] == wanted
+    assert html_text.main_text(f"<div>Our shop</div><ul>{links}</ul><div>{body}</div>") == wanted[2]
+
+
 def test_fingerprints_meet_the_next_document(spark):
     rows = corpus()
     found = {r["doc_id"]: r for r in lz_fingerprint.fingerprint_with_edits(documents(spark, rows), ranges=5).collect()}
