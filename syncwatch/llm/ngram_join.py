@@ -12,7 +12,8 @@ points are joined leaf by leaf, and each pair of leaves is a task of its own. No
 left out, and nothing depends on how many documents hold a shingle except its rank.
 
 Null text, and text without words, has no shingles and links with nothing. A text of fewer
-than five words is one shingle. Repeated rows link with each other.
+than five words is one shingle. Repeated rows link with each other. Rows without an id link like
+others, and their group is named by the ids in it, or null if there are none.
 """
 
 from __future__ import annotations
@@ -217,16 +218,19 @@ def link_sets(docs: DataFrame, ids: DataFrame, buckets: int) -> DataFrame:
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            asked = batch["set_id"].to_numpy()
+            asked = batch["set_id"].fill_null(0).to_numpy()
             for row, data, offsets in ta.slices(batch["text"]):
                 owner, keys, found = shingle_sets(data, offsets)
                 cuts = np.searchsorted(owner, np.arange(len(offsets)))
                 # An id that is used twice brings texts with other sets, too.
-                right = np.flatnonzero(found.view(np.int64) == asked[row : row + len(found)])
+                wanted_here = asked[row : row + len(found)]
+                right = np.flatnonzero((found != 0) & ((found.view(np.int64) == wanted_here) | (wanted_here == 0)))
                 sets = [keys[cuts[k] : cuts[k + 1]].tobytes() for k in right]
                 yield pa.RecordBatch.from_arrays([pa.array(found[right].view(np.int64)), pa.array(sets, pa.binary())], ["set_id", "shingles"])
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("set_id", "text")
+    # Rows without an id cannot be asked for; each brings its own set.
+    texts = texts.unionByName(docs.where("doc_id IS NULL").select(F.lit(None).cast("long").alias("set_id"), "text"))
     sets = texts.mapInArrow(read_sets, "set_id long, shingles binary").dropDuplicates(["set_id"])
     rows = points.join(sets, "set_id").join(sides, ["root", "leaf"])
     rows = rows.select("root", "first", "second", "leaf", "n", "set_id", "shingles")
