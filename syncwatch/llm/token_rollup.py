@@ -7,7 +7,8 @@ moment its totals are written completely; committing the same batch again change
 
 Null text counts as empty (a document of 0 tokens), null source and language are groups of
 their own, a document repeated in a batch counts once (a deletion wins, then the greatest
-text), deleting an unknown document changes nothing, and other columns are ignored.
+text), deleting an unknown document changes nothing, and other columns are ignored. Each row
+without an id is a document of its own, which no later change can revise or delete.
 """
 
 from __future__ import annotations
@@ -74,18 +75,18 @@ class TokenRollup:
         if batch in self._committed():
             return False
         attempt = f"{batch}-{uuid.uuid4().hex}"
-        changes = changes.where("doc_id IS NOT NULL").select(
-            "doc_id", "text", "source", "lang", F.coalesce("deleted", F.lit(False)).alias("deleted")
-        )
+        changes = changes.select("doc_id", "text", "source", "lang", F.coalesce("deleted", F.lit(False)).alias("deleted"))
+        unnamed = count_tokens(changes.where("doc_id IS NULL AND NOT deleted"), self.vocabulary)
+        changes = changes.where("doc_id IS NOT NULL")
         counted = count_tokens(changes.where("NOT deleted"), self.vocabulary)
         removed = changes.where("deleted").select("doc_id", "source", "lang", F.lit(None).cast("long").alias("n_tokens"))
         # One row per document: a deletion (null count) wins over any count.
         last = counted.unionByName(removed).groupBy("doc_id").agg(
             F.max(F.struct(F.col("n_tokens").isNull().alias("deleted"), "n_tokens", "source", "lang")).alias("new")
         )
-        added = last.where("NOT new.deleted").select(
-            "doc_id", "new.source", "new.lang", F.lit(self.tokenizer).alias("tokenizer"),
-            F.lit(1).cast("long").alias("n_docs"), "new.n_tokens",
+        added = last.where("NOT new.deleted").select("doc_id", "new.source", "new.lang", "new.n_tokens").unionByName(unnamed)
+        added = added.select(
+            "doc_id", "source", "lang", F.lit(self.tokenizer).alias("tokenizer"), F.lit(1).cast("long").alias("n_docs"), "n_tokens"
         )
         entries = added
         if self._committed():

@@ -55,6 +55,16 @@ def test_token_totals_follow_changes(spark):
     assert {(r["source"], r["lang"]): (r["n_docs"], r["n_tokens"]) for r in rollup.totals().collect()} == expected
 
 
+def test_token_totals_count_rows_without_an_id(spark):
+    path = tokens.default_vocabulary()
+    rollup = TokenRollup(spark, tempfile.mkdtemp(prefix="run-"), "v1", path)
+    rows = [(None, "some text", "en", "a", 0), (None, "some text", "en", "a", 0), (1, "other", "en", "a", 0)]
+    rollup.commit(documents(spark, rows).withColumn("deleted", F.lit(False)), "1")
+    rollup.commit(documents(spark, rows[1:]).withColumn("deleted", F.lit(True)), "2")
+    n = len(tokens.token_ids("some text", path))
+    assert [(r["n_docs"], r["n_tokens"]) for r in rollup.totals().collect()] == [(2, 2 * n)]
+
+
 def _targets(sizes: dict) -> dict:
     """Share by weight, cap at twice the size, share the excess again."""
     weights = dict(zip(sorted(sizes, key=lambda s: (s is None, s or "")), [5, 2, 1] * len(sizes)))
