@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncwatch.llm import (
-    html_text, language_id, lz_fingerprint, ngram_join, packing, quality_rules, source_mix, suffix_index, tables, tokens,
+    html_text, language_id, lz_fingerprint, ngram_join, packing, passage_attention, quality_rules, source_mix, suffix_index,
+    tables, tokens,
 )
 from syncwatch.llm.token_rollup import TokenRollup
 from syncwatch.session import fresh_dir
@@ -72,3 +73,12 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with like sets of five-word shingles."""
     return ngram_join.link_documents(tables.documents(spark, folder))
+
+
+def passage_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of two thirds of them."""
+    docs, labels = tables.documents(spark, folder), tables.labels(spark, folder)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(True))
+    scored = passage_attention.score(docs, passage_attention.train(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "n_passages")
