@@ -1,4 +1,4 @@
-"""Feature store jobs: the full build and the hourly incremental run."""
+"""Feature store jobs: the full build, the hourly incremental run and the compaction of closed days."""
 
 from __future__ import annotations
 
@@ -7,32 +7,32 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from syncwatch import params
 from syncwatch.functions.times import ts_literal
-from syncwatch.operators import features as feat
 from syncwatch.operators import observations as obs_ops
 from syncwatch.plans import common
 from syncwatch.session import fresh_dir
 from syncwatch.sources import snapshots as snap
-from syncwatch.sources import stores, tables
-from syncwatch.sources.featurestore import FeatureStore, tail_of
+from syncwatch.sources import tables
+from syncwatch.sources.featurestore import FeatureStore
 
 DEFAULT_HOUR = "2025-03-31T23:00:00Z"
 
 
 def build(spark: SparkSession, snapshots: DataFrame, store: FeatureStore) -> DataFrame:
-    """Full recomputation from every landed snapshot; replaces the whole table.
+    """Brings the store up to date with every landed snapshot and returns its feature rows.
 
-    Writes a per-partition row-count report next to the rows.
+    An empty store is filled from scratch. In one that holds data only the partitions are
+    written whose rows change. Reports the rows of each partition next to them.
     """
     common.prepare(spark)
-    rows = feat.feature_table(obs_ops.observations(obs_ops.current_counts(snapshots)))
-    store.overwrite_all(rows)
-    stored = store.read()
-    stored.groupBy("dt").agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{store.path}/reports/build")
-    return stored.drop("dt")
+    store.merge(obs_ops.current_counts(snapshots))
+    store.partition_counts().write.mode("overwrite").parquet(f"{store.path}/reports/build")
+    return store.features()
 
 
 def feature_build(spark: SparkSession, root: str) -> DataFrame:
+    """The feature store built from the whole snapshots table."""
     store = FeatureStore(spark, fresh_dir(spark, "feature_store"))
     return build(spark, tables.snapshots(spark, root), store)
 
@@ -45,40 +45,22 @@ def _hour(value) -> _dt.datetime:
     return value.astimezone(_dt.timezone.utc).replace(minute=0, second=0, microsecond=0)
 
 
-def hour_key(h: _dt.datetime) -> str:
-    return h.strftime("%Y%m%d%H")
-
-
 def add_hour(spark: SparkSession, snapshots: DataFrame, store: FeatureStore, hour) -> DataFrame:
     """Adds one landed hour to the store and returns its feature rows.
 
-    Reads only the hour's objects (key prefix) plus the tail snapshot taken before
-    the hour as window context; writes the hour's rows, then the next tail.
-    Rerunning an hour reads the same tail and rewrites the same rows.
+    Reads only the hour's objects (key prefix) plus each series' stored tail as window
+    context. Rerunning an hour changes nothing, unless newer objects landed in it.
     """
     common.prepare(spark)
     h = _hour(hour)
-    start, end = ts_literal(h), ts_literal(h + _dt.timedelta(hours=1))
-    scanned = snap.scan_hour(snapshots, h.strftime("%Y/%m/%d/%H")).drop("ingested_ts")
-    new_obs = obs_ops.observations(obs_ops.current_counts(scanned))
-    new_obs = new_obs.filter((F.col("sync_time") >= start) & (F.col("sync_time") < end))
-    context = store.read_tail(hour_key(h)).filter(F.col("sync_time") < start)
-    rows = feat.feature_table(context.unionByName(new_obs))
-    rows = rows.filter((F.col("sync_time") >= start) & (F.col("sync_time") < end))
-    rows = stores.materialize(spark, rows, f"{store.path}/_runs")
-    store.replace_hours([h.strftime("%Y-%m-%d-%H")], rows)
-    nxt = tail_of(context.unionByName(rows.select(*context.columns)))
-    store.write_tail(hour_key(h + _dt.timedelta(hours=1)), nxt)
-    return rows
+    store.merge(obs_ops.current_counts(snap.scan_hour(snapshots, h.strftime("%Y/%m/%d/%H")).drop("ingested_ts")))
+    part = h.strftime("%Y-%m-%d-%H")
+    return store.features(part, part)
 
 
 def seed_before(spark: SparkSession, snapshots: DataFrame, store: FeatureStore, hour) -> None:
-    """Fills an empty store with the full feature rows before ``hour`` and their tail."""
-    h = _hour(hour)
-    rows = feat.feature_table(obs_ops.observations(obs_ops.current_counts(snapshots)))
-    rows = stores.materialize(spark, rows.filter(F.col("sync_time") < ts_literal(h)), f"{store.path}/_seed")
-    store.overwrite_all(rows)
-    store.write_tail(hour_key(h), tail_of(rows))
+    """Fills an empty store with everything before ``hour``."""
+    store.merge(obs_ops.current_counts(snapshots).filter(F.col("ingested_ts") < ts_literal(_hour(hour))))
 
 
 def feature_incremental(spark: SparkSession, root: str, hour=DEFAULT_HOUR) -> DataFrame:
@@ -88,3 +70,13 @@ def feature_incremental(spark: SparkSession, root: str, hour=DEFAULT_HOUR) -> Da
     snaps = tables.snapshots(spark, root)
     seed_before(spark, snaps, store, hour)
     return add_hour(spark, snaps, store, hour)
+
+
+def feature_store_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Compacts the closed days, before and after late objects change some of them; one row per closed day."""
+    common.prepare(spark)
+    store = FeatureStore(spark, fresh_dir(spark, "feature_store"))
+    for name, as_of in (("snapshots", params.AS_OF), ("snapshots_later", params.LATER_AS_OF)):
+        store.merge(obs_ops.current_counts(tables.read_table(spark, root, name)))
+        store.compact(as_of)
+    return store.days(params.LATER_AS_OF)

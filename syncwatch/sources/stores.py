@@ -8,8 +8,10 @@ code works on HDFS, object stores and local disks.
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 
 
@@ -112,6 +114,60 @@ class VersionedTable:
         return target
 
 
+class PartitionedTable:
+    """A table of named partitions whose changes are seen as a whole or not at all.
+
+    Every write puts its files into a folder of its own, with a folder for each partition,
+    and then commits a new list of the partitions that count. Readers take the newest list, so
+    they never see half a write, nor a partition together with what replaced it, and files of
+    other partitions stay as they are. A partition can hold the files of several writes;
+    ``write_no`` tells their order. A single writer is assumed.
+    """
+
+    ENTRY = T.StructType(
+        [
+            T.StructField("part", T.StringType()),
+            T.StructField("folder", T.StringType()),
+            T.StructField("n_parts", T.IntegerType()),
+            T.StructField("write_no", T.LongType()),
+        ]
+    )
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, column: str, part: Column):
+        """``part`` gives the partition name of a row, ``column`` names it in the folders."""
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self.column, self.part = column, part
+        self._lists = VersionedTable(spark, f"{self.path}/lists")
+
+    def entries(self) -> list[Row]:
+        """One row for each partition of each write that counts: metadata, as many as there are folders."""
+        listed = self._lists.read(self.ENTRY)
+        return sorted(listed.collect()) if listed is not None else []
+
+    def read(self, entries: Iterable[Row]) -> DataFrame:
+        """The rows of these entries; a write of which all partitions are read is listed as one folder."""
+        writes = defaultdict(list)
+        for e in entries:
+            writes[e["folder"], e["n_parts"]].append(f"{e['folder']}/{self.column}={e['part']}")
+        paths = [p for (folder, n), parts in writes.items() for p in ([folder] if len(parts) == n else parts)]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(*[f"{self.path}/{p}" for p in sorted(paths)])
+
+    def write(self, rows: DataFrame, replaced: Iterable[Row] = (), part: Column | None = None) -> None:
+        """Adds ``rows`` and drops the ``replaced`` entries in one step."""
+        known = self.entries()
+        number = max([e["write_no"] for e in known], default=0) + 1
+        folder = f"data/{number}-{uuid.uuid4().hex}"
+        dealt = rows.select(*self.schema.fieldNames(), (self.part if part is None else part).alias(self.column))
+        dealt.hint("rebalance", self.column).write.mode("error").partitionBy(self.column).parquet(f"{self.path}/{folder}")
+        parts = [n.partition("=")[2] for n in _list_names(self.spark, f"{self.path}/{folder}") if n.startswith(f"{self.column}=")]
+        new = [Row(part=p, folder=folder, n_parts=len(parts), write_no=number) for p in parts]
+        entries = sorted({*known} - {*replaced}) + new
+        self._lists.write(self.spark.createDataFrame(entries, self.ENTRY).coalesce(1))
+
+
 def materialize(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` once and read it back: cuts lineage and fixes its rows."""
     target = f"{folder.rstrip('/')}/m-{uuid.uuid4().hex}"
