@@ -110,14 +110,14 @@ def run_alerts(
     log: stores.AppendLog,
     run_dir: str,
     as_of=None,
-    predictions_table: stores.VersionedTable | None = None,
+    predictions_table: stores.PartitionedTable | None = None,
 ) -> DataFrame:
     """One hourly alert run: candidates, suppression, outboxes, counters, log append.
 
     Candidates and survivors are written before the log is appended, so the run
     never reads its own alerts back. Returns the passed alerts with their reasons.
-    With ``predictions_table`` (a versioned copy of the stored predictions), the
-    model alerts that were sent are marked ``alerted`` in a new version, so they
+    With ``predictions_table`` (see ``model_jobs.predictions_table``), the
+    model alerts that were sent are marked ``alerted`` there, so they
     stop being pending.
     """
     a = common.as_of_col(as_of)
@@ -147,11 +147,12 @@ def run_alerts(
     )
     log.append(log_rows, unless=[*alerts.KEY, "fired_at"])
     if predictions_table is not None:
-        from syncwatch import schemas
-
-        current_predictions = predictions_table.read(schemas.ML_PREDICTIONS)
-        if current_predictions is not None:
-            predictions_table.write(alerts.mark_alerted(current_predictions, passed))
+        entries = predictions_table.entries()
+        pending = predictions_table.read(entries).filter("is_anomaly AND NOT alerted")
+        days = {r[0] for r in pending.select(predictions_table.part).distinct().collect()}
+        touched = [e for e in entries if e["part"] in days]
+        if touched:
+            predictions_table.write(alerts.mark_alerted(predictions_table.read(touched), passed), replaced=touched)
     return passed.select(*RUN_COLUMNS)
 
 

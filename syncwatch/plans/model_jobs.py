@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from syncwatch import params
+from syncwatch import params, schemas
 from syncwatch.functions import text
 from syncwatch.operators import anomaly, forecast, predictions, training
 from syncwatch.operators import features as feat
@@ -226,22 +226,24 @@ def _with_reasons(v: DataFrame) -> DataFrame:
     return v.withColumn("reason_list", reason_list)
 
 
-def _stored_predictions(spark: SparkSession, root: str, path: str) -> stores.VersionedTable:
-    table = stores.VersionedTable(spark, path)
-    if table.current_path() is None:
-        table.write(tables.ml_predictions(spark, root))
+def predictions_table(spark: SparkSession, path: str, rows: DataFrame | None = None) -> stores.PartitionedTable:
+    """The stored predictions under ``path``, partitioned by day; an empty table starts with ``rows``."""
+    table = stores.PartitionedTable(spark, path, schemas.ML_PREDICTIONS, "day", F.date_format("sync_time", "yyyy-MM-dd"))
+    if rows is not None and not table.entries():
+        table.write(rows)
     return table
 
 
-def upsert_into(spark: SparkSession, table: stores.VersionedTable, batch: DataFrame, as_of) -> DataFrame:
-    """Merges ``batch`` into the versioned predictions table and returns the new version."""
-    from syncwatch import schemas
-
-    stored = table.read(schemas.ML_PREDICTIONS)
-    top = stored.agg(F.max("id").alias("m")).first()
-    first_id = (int(top["m"]) if top and top["m"] is not None else 0) + 1
-    merged = predictions.upsert(stored, batch, common.as_of_col(as_of), F.lit(first_id))
-    return spark.read.schema(schemas.ML_PREDICTIONS).parquet(table.write(merged))
+def upsert_into(spark: SparkSession, table: stores.PartitionedTable, batch: DataFrame, as_of) -> DataFrame:
+    """Merges ``batch`` into the stored predictions and returns them; only the days in the batch are rewritten."""
+    entries = table.entries()
+    days = {r[0] for r in batch.select(table.part).distinct().collect()}
+    touched = [e for e in entries if e["part"] in days]
+    top = table.read(entries).agg(F.max("id").alias("m")).first()["m"]
+    merged = predictions.upsert(table.read(touched), batch, common.as_of_col(as_of), F.lit((top or 0) + 1))
+    if days:
+        table.write(merged, replaced=touched)
+    return table.read(table.entries())
 
 
 def _batch_rows(scored: DataFrame, as_of) -> DataFrame:
@@ -268,7 +270,7 @@ def prediction_run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     store = ModelStore(spark, f"{run}/models")
     a, f = train_models(spark, _window_of(features, as_of), store)
     scored = stores.materialize(spark, score_latest(_latest_vectors_of(features), a, f), f"{run}/scored")
-    upsert_into(spark, _stored_predictions(spark, root, f"{run}/predictions"), _batch_rows(scored, as_of), as_of)
+    upsert_into(spark, predictions_table(spark, f"{run}/predictions", tables.ml_predictions(spark, root)), _batch_rows(scored, as_of), as_of)
     return scored.select(
         "connector_id",
         "table_name",
@@ -293,7 +295,7 @@ def predictions_assemble(spark: SparkSession, root: str, as_of=None) -> DataFram
         spark, predictions.assemble(predictions.stand_in_scores(common.latest(spark, root))), f"{run}/assembled"
     )
     batch = assembled.withColumn("reason_list", F.col("reasons"))
-    upsert_into(spark, _stored_predictions(spark, root, f"{run}/predictions"), _batch_rows(batch, as_of), as_of)
+    upsert_into(spark, predictions_table(spark, f"{run}/predictions", tables.ml_predictions(spark, root)), _batch_rows(batch, as_of), as_of)
     assembled.filter("is_alert").write.mode("overwrite").parquet(f"{run}/alerts")
     return assembled
 
@@ -325,10 +327,8 @@ def upsert_stand_in_batch(stored: DataFrame, as_of) -> DataFrame:
 def prediction_upsert(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Merges the stand-in batch into stored predictions and returns the merged table."""
     common.prepare(spark)
-    table = _stored_predictions(spark, root, fresh_dir(spark, "prediction_upsert"))
-    from syncwatch import schemas
-
-    batch = stores.materialize(spark, upsert_stand_in_batch(table.read(schemas.ML_PREDICTIONS), as_of), table.path + "/_batch")
+    table = predictions_table(spark, fresh_dir(spark, "prediction_upsert"), tables.ml_predictions(spark, root))
+    batch = stores.materialize(spark, upsert_stand_in_batch(table.read(table.entries()), as_of), f"{table.path}/_batch")
     return upsert_into(spark, table, batch, as_of)
 
 

@@ -47,6 +47,7 @@ CANDIDATE_SCHEMA = T.StructType(
         T.StructField("_sev", T.IntegerType()),
     ]
 )
+PASSED_SCHEMA = T.StructType([f for f in CANDIDATE_SCHEMA.fields if f.name != "_sev"])
 STATE_SCHEMA = T.StructType([T.StructField("last_passed", T.LongType())])
 
 
@@ -104,9 +105,13 @@ def passed_alerts(candidates: DataFrame, window_minutes: int = params.SUPPRESS_M
 
 
 def _write_batch(out: str, df: DataFrame, batch_id: int) -> None:
-    df.drop("_sev").write.mode("overwrite").parquet(f"{out}/passed/batch={batch_id}")
-    log_rows = df.select(
-        F.xxhash64("connector_id", "issue", "alert_type", "fired_at", "object_key").alias("id"),
+    """Writes the batch once; the log rows derive from what was written."""
+    passed = f"{out}/passed/batch={batch_id}"
+    df.drop("_sev").write.mode("overwrite").parquet(passed)
+    # Positive, with room above for logs that number their rows on from the greatest id.
+    log_id = F.xxhash64("connector_id", "issue", "alert_type", "fired_at", "object_key").bitwiseAND(F.lit((1 << 62) - 1))
+    log_rows = df.sparkSession.read.schema(PASSED_SCHEMA).parquet(passed).select(
+        log_id.alias("id"),
         "connector_id",
         "connector_name",
         "alert_type",
@@ -120,12 +125,12 @@ def _write_batch(out: str, df: DataFrame, batch_id: int) -> None:
     log_rows.write.mode("overwrite").parquet(f"{out}/alert_log/batch={batch_id}")
 
 
-def start(spark: SparkSession, folder: str, out: str, checkpoint: str, file_glob: str = "*.parquet", max_files: int | None = None):
-    use_utc(spark)
-    stream = snapshot_stream(spark, folder, file_glob, max_files)
-    passed = passed_alerts(object_candidates(stream))
+def follow(landed: DataFrame, out: str, checkpoint: str):
+    """Raises and suppresses the alerts of a stream of snapshots; processes what is available and stops."""
+    use_utc(landed.sparkSession)
     return (
-        passed.writeStream.outputMode("append")
+        passed_alerts(object_candidates(landed))
+        .writeStream.outputMode("append")
         .foreachBatch(lambda df, bid: _write_batch(out, df, bid))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -133,12 +138,16 @@ def start(spark: SparkSession, folder: str, out: str, checkpoint: str, file_glob
     )
 
 
+def start(spark: SparkSession, folder: str, out: str, checkpoint: str, file_glob: str = "*.parquet", max_files: int | None = None):
+    """Follows the Parquet files of a snapshots table."""
+    return follow(snapshot_stream(spark, folder, file_glob, max_files), out, checkpoint)
+
+
 PASSED_COLUMNS = ("fired_at", "connector_id", "alert_type", "issue", "severity", "table_name", "object_key")
 
 
 def read_passed(spark: SparkSession, out: str) -> DataFrame:
-    schema = T.StructType([f for f in CANDIDATE_SCHEMA.fields if f.name != "_sev"])
-    return stores.read_or_empty(spark, f"{out}/passed", schema).select(*PASSED_COLUMNS)
+    return stores.read_or_empty(spark, f"{out}/passed", PASSED_SCHEMA).select(*PASSED_COLUMNS)
 
 
 def alert_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from syncwatch import schemas
 from syncwatch.operators import anomaly
 from syncwatch.plans import common, ingest_jobs, model_jobs
-from syncwatch.sources import tables
+from syncwatch.sources import objects, tables
 
 from .oracle import rows_of_spark
 
@@ -20,11 +20,11 @@ def test_landing_round_trip_and_rerun(spark, root):
     store = tempfile.mkdtemp(prefix="run-")
     pages, resp = tables.connector_pages(spark, path), tables.history_responses(spark, path)
     landed = ingest_jobs.land(spark, pages, resp, store)
-    back = ingest_jobs.read_landed(spark, store)
+    back = objects.read(spark, store)
     cols = ["object_key", "ingested_at", "connector", "history"]
     assert sorted(rows_of_spark(back.select(*cols)), key=str) == sorted(rows_of_spark(landed.select(*cols)), key=str)
     ingest_jobs.land(spark, pages, resp, store)
-    again = ingest_jobs.read_landed(spark, store)
+    again = objects.read(spark, store)
     assert again.count() == landed.count()
     assert again.groupBy("object_key").count().filter("count > 1").count() == 0
     summary = spark.read.parquet(f"{store}/ingestion_summary")
@@ -99,13 +99,12 @@ def test_sent_model_alerts_are_marked_alerted(spark, root):
 
     path = os.path.join(root, "sf0.01")
     run_dir = tempfile.mkdtemp(prefix="run-")
-    table = stores.VersionedTable(spark, f"{run_dir}/predictions")
-    table.write(tables.ml_predictions(spark, path))
+    table = model_jobs.predictions_table(spark, f"{run_dir}/predictions", tables.ml_predictions(spark, path))
     log = stores.AppendLog(spark, tables.alert_log(spark, path), f"{run_dir}/alert_log")
     cur = common.current(spark, path)
-    passed = alert_jobs.run_alerts(spark, cur, table.read(schemas.ML_PREDICTIONS), log, f"{run_dir}/one", predictions_table=table)
+    passed = alert_jobs.run_alerts(spark, cur, table.read(table.entries()), log, f"{run_dir}/one", predictions_table=table)
     sent_ml = passed.filter(F.col("alert_type") == "ml_anomaly").count()
-    marked = table.read(schemas.ML_PREDICTIONS)
+    marked = table.read(table.entries())
     before = tables.ml_predictions(spark, path).filter("alerted").count()
     assert marked.filter("alerted").count() == before + sent_ml
     assert marked.count() == tables.ml_predictions(spark, path).count()
@@ -119,7 +118,7 @@ def test_relanding_replaces_per_connector(spark, root):
     one = full.select("connector_id").first()["connector_id"]
     # land again with the listing of every page but the history of one connector only
     ingest_jobs.land(spark, pages, resp.filter(F.col("connector_id") == one), store)
-    back = ingest_jobs.read_landed(spark, store)
+    back = objects.read(spark, store)
     assert back.count() == full.count()
     assert back.groupBy("object_key").count().filter("count > 1").count() == 0
 
