@@ -1,16 +1,19 @@
 """Main text of web pages by the distribution of text over lines.
 
-Markup is stripped into lines, one for each block element. Menus, page headers, footers,
-sidebars, notices, adverts, forms and reader comments are left out. Where the page marks its
-article (``article`` or ``main``), that is the text. Elsewhere the text lengths, link text not
-counted, are summed over a sliding window of lines: a stretch of text starts where the sum
-surges from nothing and ends where it dives back. The article is the stretch with the most text
-and all that belong to it, however short: those in the same outermost container, those straight
-in the body, and those with few links to other pages between. Only text in another container
-beyond a long list of such links is left out. Contents lists never part an article.
-
-Null, empty and text-free pages give an empty text. Markup that is cut off or never closed
-is read as far as it goes.
+Markup is stripped into lines, one for each block element. What the page itself marks as menu, page
+header, footer, sidebar, notice, advert, form or reader comments is left out. The text lengths of the other
+lines, link text not counted, are summed over a sliding window: text surges where the sum rises from nothing
+and dives where it falls back, and only text between a surge and the next dive is kept. So a list of links is
+left out wherever it stands, and one or two links between paragraphs stay.
+
+Where the page marks its article (``article`` or ``main``), the stretches of text inside it are the article.
+Elsewhere it is the stretch with the most text and all that belong to it, however short: those in the same
+outermost container, those straight in the body, and those with few links to other pages between. A line
+that claims copyright at the end of such a page is its footer. Links within the page (a table of contents)
+belong to the article.
+
+Null, empty and text-free pages give an empty text. Markup that is cut off or never closed is read as far as
+it goes; the time grows in proportion to the page.
 """
 
 from __future__ import annotations
@@ -32,14 +35,14 @@ MAX_GAP = 6
 #: Comments, code and the page's head. A head without an end tag is read element by element: it ends where text begins.
 _UNSEEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<head(?=[\s/>])[^>]*>[^<]*+(?:<(?!/head\b|(?!(?:title|base|link|meta|style|script|noscript|template|object)\b)[a-z])[^<]*+)*+</head\s*>"
-    r"|<(script|style)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<title(?=[\s/>])[^>]*>(?:(?:(?!</?(?:head|body|title)\b).)*+</title\s*>|[^<]*)",
+    r"|<head(?=[\s/>])[^<>]*+>[^<]*+(?:<(?!/head\b|(?!(?:title|base|link|meta|style|script|noscript|template|object)\b)[a-z])[^<]*+)*+</head\s*>"
+    r"|<(script|style)(?=[\s/>])[^<>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<title(?=[\s/>])[^<>]*+>(?:(?:(?!</?(?:head|body|title)\b).)*+</title\s*>|[^<]*)",
     re.S | re.I,
 )
 #: Elements whose content is no text of the page, as far as they are closed.
-_EMBEDDED = re.compile(r"<(/?)(noscript|template|svg|iframe|object|select|textarea|button)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>", re.I)
-_TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>")
+_EMBEDDED = re.compile(r"<(/?)(noscript|template|svg|iframe|object|select|textarea|button)(?=[\s/>])(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+>", re.I)
+_TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^<>]*+>")
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th "
@@ -57,12 +60,15 @@ _BOILERPLATE_NAMES = frozenset(
     "left-sidebar right-sidebar sidebar-left sidebar-right nav navbar navigation main-nav site-nav main-navigation site-navigation "
     "post-navigation menu main-menu breadcrumb breadcrumbs footer site-footer page-footer site-header page-header masthead comment "
     "comments comment-list comments-area disqus disqus-thread replies share share-buttons sharing social social-links social-share "
-    "related related-articles related-posts recommended widget widget-area login login-form signup signup-form".split()
+    "related related-articles related-posts recommended more-stories author-box author-bio widget widget-area login login-form signup signup-form".split()
 )
+#: Names of menus. An article can also give them to what is no menu of the page, such as a list of dishes: text without links.
+_MENU_NAMES = frozenset("menu nav navigation breadcrumb breadcrumbs widget".split())
 #: Places for reader comments and hints at other pages, which are often article elements themselves.
 _OTHER_ARTICLES = frozenset(
-    "aside comment comments comment-list comments-area disqus disqus-thread replies related related-articles related-posts recommended".split()
+    "<aside> comment comments comment-list comments-area disqus disqus-thread replies related related-articles related-posts recommended".split()
 )
+_COPYRIGHT = re.compile(r"(?:©|\(c\)|copyright\b)", re.I)
 _CONTENTS_LINK = re.compile(r"\bhref\s*=\s*[\"']?#\w", re.I)
 _ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 
@@ -70,7 +76,7 @@ _ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\
 def _boilerplate(name: str, attributes: str, in_article: bool) -> set[str]:
     """What marks an element as boilerplate: its own name, its role, classes or id."""
     if name in _BOILERPLATE or (name == "header" and not in_article):
-        return {name}
+        return {f"<{name}>"}
     if name in ("html", "body", "article", "main") or not attributes:
         return set()
     marks: set[str] = set()
@@ -124,7 +130,7 @@ def lines(page: str) -> list[Line]:
     found: list[Line] = []
     text: list[str] = []
     stack: list[tuple[str, bool, int]] = [("", False, 0)]  # name, whether it is boilerplate, outermost container
-    boxes: list[tuple[int, set[str]]] = [(0, set())]  # boilerplate elements: the one around it, and its marks
+    boxes: list[tuple[int, set[str], bool]] = [(0, set(), False)]  # boilerplate elements: the one around it, its marks, whether in an article
     holders: set[int] = set()  # boilerplate elements around an article element
     around = articles = linked = containers = 0
     link = 0  # open elements where the current link began, 0 outside links
@@ -134,7 +140,7 @@ def lines(page: str) -> list[Line]:
         nonlocal linked, leads_away
         line = " ".join(html.unescape("".join(text)).split())
         if line:
-            own = max(0, len(line) - linked)
+            own = len(line) if any(name == "h1" for name, *_ in stack[-2:]) else max(0, len(line) - linked)
             found.append(Line(line, own if 2 * own >= len(line) else 0, articles > 0, stack[-1][2], leads_away, around))
         text.clear()
         linked, leads_away = 0, False
@@ -174,7 +180,7 @@ def lines(page: str) -> list[Line]:
                 link = link if len(stack) >= link else 0
             why = _boilerplate(name, tag[3], articles > 0)
             if why:
-                boxes.append((around, why))
+                boxes.append((around, why, articles > 0))
                 around = len(boxes) - 1
             container = stack[-1][2]
             if not container and name in _CONTAINERS:
@@ -194,37 +200,57 @@ def lines(page: str) -> list[Line]:
     for box in range(len(boxes) - 1, 0, -1):
         if box in holders:
             holders.add(boxes[box][0])
+    told, full = Counter(), Counter()  # characters of text and of all lines in each box
+    for line in found:
+        told[line.box] += line.own
+        full[line.box] += len(line.text)
     shown = [True]
-    for box, (outer, why) in enumerate(boxes[1:], 1):
-        shown.append(shown[outer] and box in holders and not (beside and why & _OTHER_ARTICLES))
+    for box, (outer, why, inside) in enumerate(boxes[1:], 1):
+        holds = box in holders and not (beside and why & _OTHER_ARTICLES)
+        dishes = inside and why <= _MENU_NAMES and 2 * told[box] > full[box]
+        shown.append(shown[outer] and (holds or dishes))
     return [line for line in found if shown[line.box]]
 
 
 def main_text(page: str | None, window: int = WINDOW, max_gap: int = MAX_GAP) -> str:
     """The article of a page, its blocks joined by an empty line."""
     found = lines(page or "")
-    if any(line.in_article for line in found):
-        return "\n\n".join(line.text for line in found if line.in_article)
+    marked = [line for line in found if line.in_article]
+    found = marked or found
     places = [k for k, line in enumerate(found) if line.own or line.leads_away]
     sizes = np.array([found[k].own for k in places], dtype=np.int64)
-    if not sizes.any():
-        return ""
-    sums = np.convolve(sizes, np.ones(window, dtype=np.int64))[: len(sizes)]  # of a line and those before it
+    sums = np.convolve(sizes, np.ones(window, dtype=np.int64)) if len(sizes) else sizes  # of a line and those before it
+    calm = np.flatnonzero(sums[window - 1 : len(sizes)] == 0)  # where a whole window has links only
+    links = {places[k + n] for k in calm.tolist() for n in range(window)}
+    start, end = 0, len(found)
+    if not marked:
+        if not sizes.any():
+            return ""
+        start, end = _article(found, places, sizes, sums[: len(sizes)], max_gap)
+    return "\n\n".join(line.text for k, line in enumerate(found[start:end], start) if k not in links)
+
+
+def _article(found: list[Line], places: list[int], sizes: np.ndarray, sums: np.ndarray, max_gap: int) -> tuple[int, int]:
+    """First and end line of the article of a page that marks none."""
     full = np.concatenate([[False], sums > 0, [False]])
-    starts, dives = np.flatnonzero(~full[:-1] & full[1:]), np.flatnonzero(full[:-1] & ~full[1:])
-    ends = [np.flatnonzero(sizes[:dive])[-1] for dive in dives]
+    surges, dives = np.flatnonzero(~full[:-1] & full[1:]), np.flatnonzero(full[:-1] & ~full[1:])
+    with_text = np.flatnonzero(sizes)
+    ends = with_text[np.searchsorted(with_text, dives) - 1]
 
     def belong(k: int) -> bool:
         """Whether a stretch and the next one are parts of one text."""
-        before, after = found[places[ends[k]]].container, found[places[starts[k + 1]]].container
-        return before == after or not before or not after or starts[k + 1] - dives[k] <= max_gap
+        before, after = found[places[ends[k]]].container, found[places[surges[k + 1]]].container
+        return before == after or not before or not after or surges[k + 1] - dives[k] <= max_gap
 
-    first = last = int(np.argmax([sizes[a:b].sum() for a, b in zip(starts, dives)]))
+    first = last = int(np.argmax([sizes[a:b].sum() for a, b in zip(surges, dives)]))
     while first > 0 and belong(first - 1):
         first -= 1
-    while last + 1 < len(starts) and belong(last):
+    while last + 1 < len(surges) and belong(last):
         last += 1
-    return "\n\n".join(line.text for line in found[places[starts[first]] : places[ends[last]] + 1])
+    start, end = places[surges[first]], places[ends[last]] + 1
+    while end - start > 1 and _COPYRIGHT.match(found[end - 1].text):
+        end -= 1
+    return start, end
 
 
 def extract(pages: DataFrame) -> DataFrame:

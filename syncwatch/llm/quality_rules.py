@@ -73,16 +73,17 @@ def statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def features(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """(owner, bucket) of each word and of each four-byte run; buckets of the runs follow those of the words."""
+    """(owner, bucket) of each word and of each four-byte run within a text; buckets of the runs follow those of the words."""
     low = ta.LOWER[data]
     starts, ends, first = ta.words(low, offsets)
     shift = np.uint64(64 - BUCKET_BITS)
     word = (ta.SpanHasher(low)(starts, ends) >> shift).astype(np.int32)
-    wide = np.zeros(len(low) + 3, dtype=np.uint32)
-    wide[: len(low)] = low
+    wide = low.astype(np.uint32)
     run = wide[:-3] | (wide[1:-2] << np.uint32(8)) | (wide[2:-1] << np.uint32(16)) | (wide[3:] << np.uint32(24))
     run = ((run * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKET_BITS)).astype(np.int32) + _BUCKETS
-    return [(ta.owners(first), word), (ta.owners(offsets), run)]
+    owner = ta.owners(offsets)
+    within = owner[:-3] == owner[3:]
+    return [(ta.owners(first), word), (owner[:-3][within], run[within])]
 
 
 @dataclass(frozen=True)

@@ -4,10 +4,11 @@ Each committed batch adds signed rows: +1 document and +n tokens for what a chan
 brings, -1 and -n for what it replaces or removes. Totals are plain sums over batches, so
 neither a revision nor a deletion needs the old texts or a recount. A batch counts from the
 moment its totals are written completely; committing the same batch again changes nothing.
+Tokenizer versions stand side by side: each counts its own batches, and ``totals`` has them all.
 
 Null text counts as empty (a document of 0 tokens), null source and language are groups of
 their own, a document repeated in a batch counts once (a deletion wins, then the greatest
-text), deleting an unknown document changes nothing, and other columns are ignored. Each row
+number of tokens), deleting an unknown document changes nothing, and other columns are ignored. Each row
 without an id is a document of its own, which no later change can revise or delete.
 """
 
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -50,21 +52,23 @@ class TokenRollup:
         self.spark, self.path = spark, path.rstrip("/")
         self.tokenizer, self.vocabulary = tokenizer, vocabulary
 
-    def _committed(self) -> dict[str, str]:
-        """Batch name to the write that counts for it."""
+    def _committed(self, version: str) -> dict[str, str]:
+        """Batch name to the write that counts for it, under one tokenizer version."""
         found: dict[str, str] = {}
-        for name in sorted(stores._list_names(self.spark, f"{self.path}/totals")):
-            if stores.exists(self.spark, f"{self.path}/totals/{name}/_SUCCESS"):
+        folder = f"{self.path}/totals/{version}"
+        for name in sorted(stores._list_names(self.spark, folder)):
+            if stores.exists(self.spark, f"{folder}/{name}/_SUCCESS"):
                 found.setdefault(name.rsplit("-", 1)[0], name)
         return found
 
-    def _read(self, kind: str, schema: str) -> DataFrame:
-        paths = [f"{self.path}/{kind}/{name}" for name in self._committed().values()]
+    def _read(self, kind: str, schema: str, versions: list[str]) -> DataFrame:
+        paths = [f"{self.path}/{kind}/{v}/{name}" for v in versions for name in self._committed(v).values()]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def totals(self) -> DataFrame:
         """``source, lang, tokenizer, n_docs, n_tokens``; groups without documents are left out."""
-        sums = self._read("totals", TOTALS_SCHEMA).groupBy(*GROUP)
+        versions = stores._list_names(self.spark, f"{self.path}/totals")
+        sums = self._read("totals", TOTALS_SCHEMA, versions).groupBy(*GROUP)
         return sums.agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens")).where("n_docs > 0")
 
     def commit(self, changes: DataFrame, batch: str) -> bool:
@@ -72,9 +76,10 @@ class TokenRollup:
 
         A row that is not deleted adds its document or replaces what was counted for it.
         """
-        if batch in self._committed():
+        version = quote(self.tokenizer, safe="")
+        if batch in self._committed(version):
             return False
-        attempt = f"{batch}-{uuid.uuid4().hex}"
+        attempt = f"{version}/{batch}-{uuid.uuid4().hex}"
         changes = changes.select("doc_id", "text", "source", "lang", F.coalesce("deleted", F.lit(False)).alias("deleted"))
         unnamed = count_tokens(changes.where("doc_id IS NULL AND NOT deleted"), self.vocabulary)
         changes = changes.where("doc_id IS NOT NULL")
@@ -89,8 +94,8 @@ class TokenRollup:
             "doc_id", "source", "lang", F.lit(self.tokenizer).alias("tokenizer"), F.lit(1).cast("long").alias("n_docs"), "n_tokens"
         )
         entries = added
-        if self._committed():
-            before = self._read("entries", ENTRY_SCHEMA).join(changes.select("doc_id").distinct(), "doc_id", "left_semi")
+        if self._committed(version):
+            before = self._read("entries", ENTRY_SCHEMA, [version]).join(changes.select("doc_id").distinct(), "doc_id", "left_semi")
             undone = before.groupBy("doc_id", *GROUP).agg(
                 (-F.sum("n_docs")).alias("n_docs"), (-F.sum("n_tokens")).alias("n_tokens")
             )

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -40,5 +42,18 @@ def load(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+#: White space in a row from which on the pattern's search gives up inside ``tiktoken``.
+LONG_SPACE = 100_000
+_LONG_SPACE = re.compile(rf"\s{{{LONG_SPACE}}}")
+
+
+@lru_cache(maxsize=4)
+def _load_slow(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
 def token_ids(text: str, path: str) -> np.ndarray:
+    """The ids of a text of any length. One with very long white space goes to ``tokenizers`` itself."""
+    if len(text) >= LONG_SPACE and _LONG_SPACE.search(text):
+        return np.array(_load_slow(path).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
     return load(path).encode_to_numpy(text, allowed_special="all")

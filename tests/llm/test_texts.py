@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 from collections import Counter
 
 import pyarrow as pa
@@ -59,15 +60,36 @@ def test_page_text_on_both_sides_of_lists_and_boxes():
     wanted = ["Title", "Intro.", ("A long text. " * 50).strip(), "The end."]
     contents, links = ("".join(f'<li><a href="{to}{k}">Part {k}</a>\n' for k in range(20)) for to in ("#p", "/p"))
     boxes = '<div class="ad">Buy</div>\n<div class="share"><a href="/x">Share</a></div>\n' * 10
-    for between in ("".join(contents.splitlines()[:3]), contents, links, boxes, '<li><a href="#p">Part'):
+    parts = [f"Part {k}" for k in range(20)]
+    for between, kept in (("".join(contents.splitlines()[:3]), parts[:3]), (contents, parts), (links, []), (boxes, []), ('<li><a href="#p">Part', ["Part"])):
         page = f"<div><h1>Title</h1><p>Intro.</p><ul>{between}</ul>{body}</p>{boxes}<p>The end.</div>"
-        for whole in (page, page.replace("<div><h1>", "<h1>"), f"<body>{page}"):
-            assert [t for t in html_text.main_text(whole).split("\n\n") if not t.startswith("Part")] == wanted
+        for whole in (page, page.replace("<div><h1>", "<h1>"), f"<body>{page}", f"<article>{page}</article>"):
+            assert html_text.main_text(whole).split("\n\n") == [*wanted[:2], *kept, *wanted[2:]]
     apart = f"<div><h1>Title</h1><p>Intro.</div>\n\n<ul>{contents}</ul>\n<div>\n<div>{body}</div></div>{boxes}<div>The end.</div>"
     assert [t for t in html_text.main_text(apart).split("\n\n") if not t.startswith("Part")] == wanted
     assert html_text.main_text(f"<div>Our shop</div><ul>{links}</ul><div>{body}</div>") == wanted[2]
 
 
+def test_page_text_without_link_lists_and_footers():
+    """Made-up pages with one element around everything, and articles with boxes that are not theirs."""
+    links = "".join(f'<li><a href="/p{k}">Story {k}</a>' for k in range(12))
+    one = f'<div id="page"><ul>{links}</ul><h1>Title</h1><p>First.</p><ul>{links}</ul><p>Second.</p><ul>{links}</ul><p>&copy; 2025 Us</p></div>'
+    assert html_text.main_text(one) == "Title\n\nFirst.\n\nSecond."
+    inside = f'<h1><a href="/t">Title</a></h1><p>First.</p><ul>{links}</ul><p><a href="/x">See this</a></p>'
+    assert html_text.main_text(f"<article>{inside.replace('</ul>', '</ul><p>Second.</p>')}</article>") == "Title\n\nFirst.\n\nSecond.\n\nSee this"
+    dishes = '<main><p>Today:</p><div id="menu"><p>Soup</p><p>Bread</p></div><div class="menu"><b>Menu</b><a href="/">Home</a></div></main>'
+    assert html_text.main_text(dishes) == "Today:\n\nSoup\n\nBread"
+    assert html_text.main_text(f'<main><p>First.</p><div class="more-stories">{links}</div><div class="author-box">Jo</div></main>') == "First."
+
+
+def test_page_text_takes_time_in_proportion():
+    """Unclosed markup of 100,000 pieces; a search that starts over for each would take minutes."""
+    started = time.perf_counter()
+    for piece in ("<a ", '<a "', "<script ", "<title ", "<svg", "<div>", "<button>", "<p><a href=x>"):
+        html_text.main_text(piece * 100_000)
+    assert time.perf_counter() - started < 60
+
+
 def test_fingerprints_meet_the_next_document(spark):
     rows = corpus()
     found = {r["doc_id"]: r for r in lz_fingerprint.fingerprint_with_edits(documents(spark, rows), ranges=5).collect()}
@@ -108,6 +130,18 @@ def test_quality_is_learned_from_labels(spark):
     assert quality_rules.train(docs, labels.where("quality = 1")) is quality_rules.UNDECIDED
 
 
+def test_quality_does_not_depend_on_neighbours(spark):
+    rows = [(k, text, None, None, 0) for k, text in enumerate(["abc", "", "x", "some words here", "ende", None, "ünd"])]
+    labels = spark.createDataFrame([(k, k % 2) for k in range(7)], "doc_id long, quality int")
+    model = quality_rules.train(documents(spark, rows), labels)
+    first, second = (
+        {r["doc_id"]: r["probability"] for r in quality_rules.judge(documents(spark, order).coalesce(1), model).collect()}
+        for order in (rows, rows[::-1])
+    )
+    assert first == second
+    assert quality_rules.judge(documents(spark, []), model).count() == 0
+
+
 def test_language_of_documents_that_were_not_learned_from(spark):
     rows = corpus(5, 150)
     found = {r["doc_id"]: r for r in language_id.identify(documents(spark, rows)).collect()}

@@ -22,6 +22,28 @@ def test_ids_equal_the_tokenizers_library():
     assert all(tokens.token_ids(t, path).tolist() == reference.encode(t, add_special_tokens=False).ids for t in texts)
 
 
+def test_very_long_white_space(spark):
+    path = tokens.default_vocabulary()
+    reference = Tokenizer.from_file(path)
+    for text in (" " * 1_000_000, "a" + "\n" * 500_000 + " b", "c \t" + "\u2003" * 100_000 + "d"):
+        expected = reference.encode(text, add_special_tokens=False).ids
+        assert tokens.token_ids(text, path).tolist() == expected
+        pieces = packing.pack(documents(spark, [(1, text, None, None, 0)]), path)
+        assert pieces.agg(F.sum("length")).first()[0] == len(expected) + 1
+
+
+def test_tokenizer_versions_stand_side_by_side(spark):
+    path, folder = tokens.default_vocabulary(), tempfile.mkdtemp(prefix="run-")
+    rows = corpus(n=12)
+    docs = documents(spark, rows).withColumn("deleted", F.lit(False))
+    first, second = (TokenRollup(spark, folder, version, path) for version in ("v1", "v/2"))
+    assert first.commit(docs, "a") and second.commit(docs, "a") and not second.commit(docs, "a")
+    second.commit(docs.withColumn("deleted", F.lit(True)).limit(2), "b")
+    found = {r["tokenizer"]: r["n"] for r in first.totals().groupBy("tokenizer").agg(F.sum("n_docs").alias("n")).collect()}
+    assert found == {"v1": len(rows), "v/2": len(rows) - 2}
+    assert TokenRollup(spark, tempfile.mkdtemp(prefix="run-"), "v1", path).totals().count() == 0
+
+
 @pytest.mark.parametrize("length", [16, 1024])
 def test_packing_holds_each_id_once(spark, length):
     path, rows = tokens.default_vocabulary(), corpus()
