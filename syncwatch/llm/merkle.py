@@ -18,9 +18,10 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from syncwatch.llm.numbering import numbered
 from syncwatch.session import fresh_dir
 from syncwatch.sources.stores import materialize
 
@@ -114,21 +115,6 @@ def _grown(nodes: DataFrame, folder: str) -> DataFrame:
     return joined.withColumns({"path": F.concat("path", "_up"), "root": F.col("_top")}).drop("_up", "_top", "block")
 
 
-def _numbered(rows: DataFrame, order: list[Column], folder: str) -> DataFrame:
-    """Adds ``position`` in the tree and the tree's ``size``; no task sees a whole tree."""
-    dealt = rows.repartitionByRange(F.col("tree"), *order).sortWithinPartitions("tree", *order)
-    dealt = dealt.withColumns({"_part": F.spark_partition_id(), "_at": F.monotonically_increasing_id()})
-    dealt = materialize(rows.sparkSession, dealt, folder)
-    parts = dealt.groupBy("tree", "_part").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    tree = Window.partitionBy("tree")
-    earlier = F.sum("_n").over(tree.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-    shift = parts.select(
-        "tree", "_part", (F.coalesce(earlier, F.lit(0)) - F.col("_first")).alias("_shift"), F.sum("_n").over(tree).alias("size")
-    )
-    numbered = dealt.join(shift, ["tree", "_part"]).withColumn("position", F.col("_at") + F.col("_shift"))
-    return numbered.drop("_part", "_at", "_shift")
-
-
 def manifest(rows: DataFrame, fields: Sequence[str] = FIELDS, key: str = "doc_id", group: str = "lang", carry: Sequence[str] = ()) -> DataFrame:
     """``key, group, leaf, path, subroot, root`` for each row, and the columns in ``carry``.
 
@@ -142,9 +128,9 @@ def manifest(rows: DataFrame, fields: Sequence[str] = FIELDS, key: str = "doc_id
     )
     # Written before they are dealt out: the ranges are chosen from a sample, which would hash every text again.
     leaves = materialize(rows.sparkSession, leaves, folder)
-    found = _grown(_numbered(leaves, [F.col("row.key"), F.col("digest")], folder), folder)
+    found = _grown(numbered(leaves, "tree", [F.col("row.key"), F.col("digest")], folder), folder)
     subroots = found.where("position = 0").select(F.lit("").alias("tree"), F.col("tree").alias("name"), F.col("root").alias("digest"))
-    top = _grown(_numbered(subroots, [F.col("name")], folder), folder)
+    top = _grown(numbered(subroots, "tree", [F.col("name")], folder), folder)
     top = top.select(F.col("name").alias("tree"), F.col("path").alias("_up"), F.col("root").alias("_top"))
     return found.join(top, "tree").select(
         F.col("row.key").alias(key),

@@ -23,12 +23,13 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from syncwatch.llm import shared_keys as sk
 from syncwatch.llm import textarrays as ta
 from syncwatch.llm.components import components
+from syncwatch.llm.numbering import numbered
 from syncwatch.session import fresh_dir
 from syncwatch.sources.stores import materialize
 
@@ -204,8 +205,9 @@ def link_sets(docs: DataFrame, ids: DataFrame, buckets: int) -> DataFrame:
     trees = components(meeting.join(least, "shingle").select(F.col("set_id").alias("a"), "b").where("a <> b").distinct())
     sizes = meeting.select("set_id", "n").distinct()
     points = trees.withColumnRenamed("node", "set_id").join(sizes, "set_id")
-    rank = F.row_number().over(Window.partitionBy("root").orderBy("n", "set_id"))
-    points = materialize(spark, points.withColumn("leaf", ((rank - 1) / LEAF_POINTS).cast("int")), folder)
+    points = numbered(points, "root", [F.col("n"), F.col("set_id")], folder)
+    leaf = F.floor(F.col("position") / LEAF_POINTS).cast("int").alias("leaf")
+    points = materialize(spark, points.select("root", "set_id", "n", leaf), folder)
 
     leaves = points.groupBy("root", "leaf").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     a, b = leaves.alias("a"), leaves.alias("b")
