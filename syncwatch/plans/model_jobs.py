@@ -56,6 +56,7 @@ class ModelStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
+        self.path = path
         self.anomaly = stores.VersionedTable(spark, f"{path}/anomaly")
         self.forecast = stores.VersionedTable(spark, f"{path}/forecast")
 
@@ -88,9 +89,22 @@ def _stored(model: T.StructType) -> T.StructType:
 def train_models(
     spark: SparkSession, window_rows: DataFrame, store: ModelStore, trained_at=None
 ) -> tuple[DataFrame, DataFrame]:
-    """Fits both model families and saves them; returns the stored model tables."""
-    a = store.save_anomaly(fit_anomaly_models(window_rows), trained_at)
-    f = store.save_forecast(fit_forecast_models(window_rows), trained_at)
+    """Fits both model families and saves them; returns the stored model tables.
+
+    The time of every attempt, also of those with too few rows, is kept with the store (``attempts``).
+    """
+    tried = {
+        "anomaly": anomaly.attempts(feat.feature_vectors(window_rows)),
+        "forecast": forecast.attempts(training.connector_totals(window_rows)),
+    }
+    tried = {kind: stores.materialize(spark, rows, f"{store.path}/_attempts") for kind, rows in tried.items()}
+    if trained_at is not None:
+        run_at = trained_at.alias("run_at")
+        spent = [rows.select(run_at, F.lit(kind).alias("model_type"), "fit_seconds") for kind, rows in tried.items()]
+        run = spark.range(1).select(F.date_format(trained_at, "yyyyMMddHHmmss")).first()[0]
+        spent[0].unionByName(spent[1]).write.mode("overwrite").parquet(f"{store.path}/attempts/run={run}")
+    a = store.save_anomaly(tried["anomaly"].filter(F.col("offset").isNotNull()), trained_at)
+    f = store.save_forecast(tried["forecast"].filter(F.col("sigma").isNotNull()), trained_at)
     return a, f
 
 

@@ -123,3 +123,29 @@ def test_held_out_totals_do_not_change_the_forecast(spark):
     assert [e["n_points"] for e in errors] == [4, 4] and [e["naive_error"] for e in errors] == [0, 1000]
     assert errors[0]["coverage"] == 1 and errors[0]["mean_abs_error"] < 5
     assert abs(errors[1]["mean_abs_error"] - 1000) < 5 and errors[1]["coverage"] == 0
+
+
+def test_fit_times_add_up_over_runs(spark):
+    from syncwatch.plans import stored_model_jobs as jobs
+
+    april, july = _dt.datetime(2025, 4, 1), _dt.datetime(2025, 7, 1)
+    rows = [(april, "anomaly", 0.005), (april, "anomaly", 0.3), (july, "anomaly", 20.0)]
+    runs = spark.createDataFrame([(april,), (july,)], "run_at timestamp")
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in jobs.fit_time_buckets(spark.createDataFrame(rows, jobs.ATTEMPTS), runs).collect()}
+    assert len(found) == 60 and found[april, "forecast", 1.0] == (0, 0, 0.0)
+    inf = float("inf")
+    assert [found[april, "anomaly", le][:2] for le in (0.005, 0.25, 0.5, inf)] == [(1, 2), (1, 2), (2, 2), (2, 2)]
+    assert [found[july, "anomaly", le][:2] for le in (0.005, 10.0, inf)] == [(1, 3), (2, 3), (3, 3)]
+
+
+def test_every_training_attempt_is_timed(spark, root):
+    import os
+
+    from syncwatch.plans import model_jobs
+    from syncwatch.plans import stored_model_jobs as jobs
+
+    folder = os.path.join(root, "sf0.001")
+    found = jobs.fit_time_histogram(spark, folder).filter("run_at < '2025-05-01' AND le > 1e9").collect()
+    gate = {r["model_type"]: r["count"] for r in model_jobs.training_gate(spark, folder).groupBy("model_type").count().collect()}
+    assert {r["model_type"]: r["n_attempts"] for r in found} == {kind: gate.get(kind, 0) for kind in ("anomaly", "forecast")}
+    assert all(r["n_within"] == r["n_attempts"] and (r["total_seconds"] > 0) == (r["n_attempts"] > 0) for r in found)
