@@ -52,22 +52,26 @@ def fit_forecast_models(window_rows: DataFrame, **kw) -> DataFrame:
 
 
 class ModelStore:
-    """Model tables by key. Retraining overwrites; a key skipped this time keeps its old model."""
+    """Model tables by key. Retraining overwrites; a key skipped this time keeps its old model.
+
+    Forests are large and lie in buckets by series, so that scoring moves only the rows to score.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.anomaly = stores.VersionedTable(spark, f"{path}/anomaly")
+        self.anomaly = stores.BucketedTable(spark, f"{path}/anomaly", list(SERIES))
         self.forecast = stores.VersionedTable(spark, f"{path}/forecast")
 
     @staticmethod
-    def _merge(table: stores.VersionedTable, new: DataFrame, key: list[str], trained_at) -> DataFrame:
+    def _merge(table: stores.VersionedTable | stores.BucketedTable, new: DataFrame, key: list[str], trained_at) -> DataFrame:
         new = new.withColumn("trained_at", F.lit(None).cast("timestamp") if trained_at is None else trained_at)
         # Written first: the merge reads the models twice, and fitting them is the costly part.
         new = stores.materialize(table.spark, new, f"{table.path}/_fitted")
         old = table.read(new.schema)
         merged = new if old is None else new.unionByName(old.join(new.select(*key), key, "left_anti"))
-        return table.spark.read.schema(new.schema).parquet(table.write(merged))
+        table.write(merged)
+        return table.read(new.schema)
 
     def save_anomaly(self, models: DataFrame, trained_at=None) -> DataFrame:
         return self._merge(self.anomaly, models, list(SERIES), trained_at)

@@ -1,4 +1,4 @@
-"""Parquet stores the jobs write: append-only logs, versioned tables, hour partitions.
+"""Parquet stores the jobs write: append-only logs, versioned tables, buckets by key, partitions.
 
 Paths are Hadoop paths under the session's working store (see ``session``).
 File-system checks go through the Hadoop FileSystem of the session, so the same
@@ -114,6 +114,43 @@ class VersionedTable:
         return target
 
 
+class BucketedTable:
+    """A table rewritten as a whole, its rows in buckets by ``keys``: joins and groups on these keys do not shuffle it.
+
+    Every write fills a folder of its own and then commits that folder together with its number of
+    buckets, so the number can change between writes. Spark knows buckets only from its catalog,
+    so each folder has a table there, which other sessions add when they first read it. Dropping
+    such a table leaves the files. A single writer is assumed.
+    """
+
+    ENTRY = T.StructType([T.StructField("folder", T.StringType()), T.StructField("n_buckets", T.IntegerType())])
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
+        self.spark, self.path, self.keys = spark, path.rstrip("/"), keys
+        self._lists = VersionedTable(spark, f"{self.path}/lists")
+
+    def read(self, schema: T.StructType) -> DataFrame | None:
+        listed = self._lists.read(self.ENTRY)
+        if listed is None:
+            return None
+        entry = listed.first()
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        location = f"{self.path}/{entry['folder']}".replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {entry['folder']} ({columns}) USING parquet "
+            f"CLUSTERED BY ({', '.join(self.keys)}) INTO {entry['n_buckets']} BUCKETS LOCATION '{location}'"
+        )
+        return self.spark.table(entry["folder"])
+
+    def write(self, df: DataFrame) -> None:
+        """Replaces the table by ``df``, with a bucket for each shuffle partition of the session."""
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        folder = f"bucketed_{uuid.uuid4().hex}"
+        dealt = df.repartition(buckets, *self.keys)  # one file for each bucket
+        dealt.write.format("parquet").bucketBy(buckets, *self.keys).option("path", f"{self.path}/{folder}").saveAsTable(folder)
+        self._lists.write(self.spark.createDataFrame([(folder, buckets)], self.ENTRY).coalesce(1))
+
+
 class PartitionedTable:
     """A table of named partitions whose changes are seen as a whole or not at all.
 

@@ -10,8 +10,8 @@ import tempfile
 import pytest
 
 from syncwatch.functions.times import ts_literal
-from syncwatch.operators import timelines
-from syncwatch.plans import alert_jobs, health_jobs, ingest_jobs, stored_model_jobs
+from syncwatch.operators import anomaly, timelines
+from syncwatch.plans import alert_jobs, health_jobs, ingest_jobs, model_jobs, stored_model_jobs
 from syncwatch.sources import snapshots as snap
 from syncwatch.sources import tables
 
@@ -103,6 +103,32 @@ def test_training_runs_share_a_store(spark):
     assert got == {(True, "a", 1, True), (True, "b", 1, True), (False, "b", 0, False)}
 
 
+def test_scoring_does_not_shuffle_the_stored_models(spark):
+    """Made-up feature vectors; the session that scores is not the one that stored the models."""
+
+    def vectors(names, at):
+        rows = [(n, "t", at + _dt.timedelta(hours=i), [float(i % 7 + k) for k in range(13)]) for n in names for i in range(40)]
+        return spark.createDataFrame(rows, "connector_id string, table_name string, sync_time timestamp, features array<double>")
+
+    path, start = tempfile.mkdtemp(prefix="run-"), _dt.datetime(2025, 3, 1)
+    store = model_jobs.ModelStore(spark, path)
+    fitted = anomaly.train(vectors("abc", start), n_trees=5)
+    store.save_anomaly(fitted)
+    store.save_anomaly(anomaly.train(vectors("cd", start), n_trees=5))
+    for table in spark.catalog.listTables():
+        if table.name.startswith("bucketed_"):
+            spark.sql(f"DROP TABLE {table.name}")  # as in a session that did not write the models
+    stored = model_jobs.ModelStore(spark, path).load_anomaly()
+    assert sorted(r[0] for r in stored.select("connector_id").collect()) == ["a", "b", "c", "d"]
+
+    scored = anomaly.score_series(vectors("abe", start + _dt.timedelta(days=9)), stored)
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan
+    plain = anomaly.score_series(vectors("abe", start + _dt.timedelta(days=9)), fitted)
+    got, wanted = (sorted(rows.collect(), key=lambda r: r[:3]) for rows in (scored, plain))
+    assert got == wanted and sum(r["anomaly_score"] is not None for r in got) == 80
+
+
 def test_stored_models_score_new_rows(spark, root):
     rows = stored_model_jobs.stored_model_scoring(spark, os.path.join(root, "sf0.001")).collect()
     assert rows and len({(r["connector_id"], r["table_name"], r["sync_time"]) for r in rows}) == len(rows)
