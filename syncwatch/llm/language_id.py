@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +25,23 @@ from pyspark.sql import types as T
 from syncwatch.llm import textarrays as ta
 
 PROFILE_LENGTH = 400
-#: A document below this score resembles no learned language.
+#: A document below this score, times the coverage of its language's profile, resembles no learned language.
 MIN_SCORE = 0.2
 _GRAM_BITS = np.uint64(40)
 _GRAM_MASK = np.uint64((1 << 40) - 1)
 _SPACE = 0x20
+#: Stands for all n-grams of a language together; hashed n-grams are not negative.
+_ALL_GRAMS = -1
+
+
+class Profile(NamedTuple):
+    """A language's n-grams, most frequent first, and the share of all its n-grams that they make up.
+
+    The share is about 0.9 for languages with an alphabet and 0.3 for those with thousands of characters.
+    """
+
+    grams: np.ndarray
+    coverage: float
 
 
 @lru_cache(maxsize=1)
@@ -65,8 +78,8 @@ def gram_counts(data: np.ndarray, offsets: np.ndarray, groups: np.ndarray) -> tu
     return keys[first] >> _GRAM_BITS, keys[first] & _GRAM_MASK, np.diff(np.append(first, len(keys)))
 
 
-def learn_profiles(docs: DataFrame, length: int = PROFILE_LENGTH) -> dict[str, np.ndarray]:
-    """Each language's n-grams, most frequent first, counted over all of ``docs`` (``text, lang``).
+def learn_profiles(docs: DataFrame, length: int = PROFILE_LENGTH) -> dict[str, Profile]:
+    """Each language's profile, counted over all of ``docs`` (``text, lang``).
 
     The driver receives ``length`` n-grams for each language.
     """
@@ -87,21 +100,29 @@ def learn_profiles(docs: DataFrame, length: int = PROFILE_LENGTH) -> dict[str, n
             lang = coded.dictionary.take(pa.array((keys >> _GRAM_BITS).astype(np.int64)))
             columns = [lang.cast(pa.string()), pa.array((keys & _GRAM_MASK).astype(np.int64)), pa.array(total.astype(np.int64))]
             yield pa.RecordBatch.from_arrays(columns, ["lang", "gram", "n"])
+            whole = np.bincount(group.astype(np.int64), weights=n.astype(np.float64), minlength=len(coded.dictionary)).astype(np.int64)
+            columns = [coded.dictionary.cast(pa.string()), pa.array(np.full(len(whole), _ALL_GRAMS)), pa.array(whole)]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "gram", "n"])
 
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("text", "lang")
     counts = known.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    top = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= length)
-    profiles: dict[str, list[int]] = {}
+    # The row for all n-grams comes first, as none is more frequent.
+    top = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= length + 1)
+    found: dict[str, list[tuple[int, int]]] = {}
     for row in top.orderBy("lang", "rank").collect():
-        profiles.setdefault(row["lang"], []).append(row["gram"])
-    return {lang: np.array(grams, dtype=np.uint64) for lang, grams in profiles.items()}
+        found.setdefault(row["lang"], []).append((row["gram"], row["n"]))
+    return {
+        lang: Profile(np.array([gram for gram, _ in grams], dtype=np.uint64), sum(n for _, n in grams) / whole)
+        for lang, ((_, whole), *grams) in found.items()
+        if grams
+    }
 
 
-def nearest(texts: pa.Array, profiles: dict[str, np.ndarray], length: int = PROFILE_LENGTH) -> tuple[np.ndarray, np.ndarray]:
+def nearest(texts: pa.Array, profiles: dict[str, Profile], length: int = PROFILE_LENGTH) -> tuple[np.ndarray, np.ndarray]:
     """Index of the nearest profile (-1: no letter) and the score of each text."""
     choice, score = np.full(len(texts), -1), np.zeros(len(texts))
-    sorters = [(np.argsort(grams), grams) for grams in profiles.values()]
+    sorters = [(np.argsort(p.grams), p.grams) for p in profiles.values()]
     for row, data, offsets in ta.slices(texts):
         n_texts = len(offsets) - 1
         text, gram, n = gram_counts(data, offsets, np.arange(n_texts))
@@ -125,7 +146,7 @@ def nearest(texts: pa.Array, profiles: dict[str, np.ndarray], length: int = PROF
     return choice, score
 
 
-def predict(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
+def predict(docs: DataFrame, profiles: dict[str, Profile]) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to ``docs``, replacing columns of these names."""
     names = pa.array([*profiles, "und"], pa.string())
     docs = docs.drop("lang_pred", "score")

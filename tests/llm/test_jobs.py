@@ -72,3 +72,14 @@ def test_pipeline_keeps_clean_documents(spark, folder):
     assert sorted(r["doc_id"] for r in known.collect()) == sorted(r[0] for r in rows)
     pieces = corpus_pipeline.run(spark, folder)
     assert pieces.where("length < 1 OR offset + length > 1024").count() == 0 < pieces.count()
+
+
+def test_short_texts_of_a_language_with_many_characters_stay(spark):
+    rng = np.random.default_rng(3)  # characters drawn at random, made up for this test
+    share = 1 / np.arange(1, 3501)
+    texts = ["".join(map(chr, 0x4E00 + rng.choice(3500, n, p=share / share.sum()))) for n in rng.integers(20, 200, 300)]
+    rows = [(k, t, "zh", "s", len(t)) for k, t in enumerate(texts)]
+    strange = (1_000, "один два три четыре", None, "s", 19)
+    known = corpus_pipeline.known_language(spark, documents(spark, [*rows, *corpus()[14:], strange]), "")
+    found = {r["doc_id"] for r in known.where("source = 's'").collect()}
+    assert found == set(range(300))
