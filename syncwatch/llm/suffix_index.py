@@ -5,7 +5,7 @@ hashed ``ANCHOR``-byte string inside a span is the same wherever the span occurs
 dealt by it, and only stretches whose anchor two or more documents hold travel with their text.
 
 In each bucket the documents come in id order, in batches. A batch gets a suffix array: its
-suffixes sorted by a hash of their first ``SPAN`` bytes, as only equality at that length
+suffixes in byte order, compared up to ``SPAN`` bytes, as only equality at that length
 matters. It is scanned against the arrays before it, joins them as a new level, and levels of
 like size are merged, so that a bucket has a logarithmic number of levels.
 
@@ -72,34 +72,44 @@ def _document_bucket(owner: np.ndarray, buckets: int) -> np.ndarray:
     return owner.view(np.int64) % buckets
 
 
+def suffixes(text: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The first ``SPAN`` bytes of the suffixes of ``text`` that start at ``at``."""
+    every = np.ndarray(max(0, len(text) - SPAN + 1), f"S{SPAN}", np.ascontiguousarray(text), strides=(1,))
+    return every[at]
+
+
 class SuffixLevels:
-    """The suffix arrays of one bucket: sorted span hashes with the first document of each."""
+    """The suffix arrays of one bucket: suffixes in byte order with the first document of each."""
 
     def __init__(self) -> None:
         self.levels: list[tuple[np.ndarray, np.ndarray]] = []
 
-    def add(self, spans: np.ndarray, docs: np.ndarray) -> np.ndarray:
-        """Index a batch and tell which of its spans start in an earlier document.
+    def add(self, found: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """Index a batch of suffixes and tell which of them start in an earlier document.
 
-        Batches come in document order.
+        Documents ascend, within a batch and from one to the next.
         """
-        order = np.lexsort((docs, spans))
-        keys, place = np.unique(spans, return_inverse=True)
-        first = docs[order][np.searchsorted(spans[order], keys)]
+        order = np.argsort(found, kind="stable")
+        array = found[order]
+        new = np.ones(len(array), dtype=bool)
+        new[1:] = array[1:] != array[:-1]
+        keys, first = array[new], docs[order[new]]
         unseen = np.ones(len(keys), dtype=bool)
         for known, holder in self.levels:
             at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-            found = known[at] == keys
-            first[found] = holder[at[found]]
-            unseen &= ~found
+            same = known[at] == keys
+            first[same] = holder[at[same]]
+            unseen &= ~same
         if unseen.any():
             self.levels.append((keys[unseen], first[unseen]))
         while len(self.levels) > 1 and len(self.levels[-2][0]) <= 2 * len(self.levels[-1][0]):
             (a, x), (b, y) = self.levels.pop(), self.levels.pop()
             merged, holder = np.concatenate([a, b]), np.concatenate([x, y])
-            order = np.argsort(merged, kind="stable")
-            self.levels.append((merged[order], holder[order]))
-        return first[place] < docs
+            by_bytes = np.argsort(merged, kind="stable")
+            self.levels.append((merged[by_bytes], holder[by_bytes]))
+        earlier = np.empty(len(docs), dtype=bool)
+        earlier[order] = first[np.cumsum(new) - 1] < docs[order]
+        return earlier
 
 
 def _find_repeats(buckets: int):
@@ -124,7 +134,7 @@ def _find_repeats(buckets: int):
             row = np.repeat(np.arange(len(size)), spans)
             inner = np.arange(len(row)) - np.repeat(np.cumsum(spans) - spans, spans)
             at = cuts[row] + inner
-            hit = np.flatnonzero(index.add(ta.SpanHasher(part)(at, at + SPAN), docs[a:b][row]))
+            hit = np.flatnonzero(index.add(suffixes(part, at), docs[a:b][row]))
             if len(hit):
                 new = np.ones(len(hit), dtype=bool)
                 new[1:] = (row[hit[1:]] != row[hit[:-1]]) | (hit[1:] != hit[:-1] + 1)
