@@ -69,7 +69,9 @@ def _tags(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _document_bucket(owner: np.ndarray, buckets: int) -> np.ndarray:
-    return owner.view(np.int64) % buckets
+    """Higher bits count too, so that ids with a common factor spread over all buckets."""
+    owner = owner.view(np.int64)
+    return (owner ^ (owner >> 5) ^ (owner >> 11) ^ (owner >> 23)) % buckets
 
 
 def suffixes(text: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -159,9 +161,12 @@ def find_repeats(docs: DataFrame, buckets: int | None = None, carry: tuple[str,
     """
     buckets = buckets or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
+    mixed = place
+    for bits in (5, 11, 23):  # as in _document_bucket
+        mixed = mixed.bitwiseXOR(F.shiftright(place, bits))
     rows = docs.select(
         "doc_id", place.alias("place"), "text", F.struct(F.lit(1).alias("one"), *carry).alias("carried"),
-        F.pmod(place, F.lit(buckets)).cast("int").alias("bucket"),
+        F.pmod(mixed, F.lit(buckets)).cast("int").alias("bucket"),
     )
 
     def pack_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
