@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as _dt
+import glob
 import json
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from syncwatch.functions.times import ts_literal
 from syncwatch.operators import anomaly, timelines
@@ -129,6 +132,21 @@ def test_scoring_does_not_shuffle_the_stored_models(spark):
     assert got == wanted and sum(r["anomaly_score"] is not None for r in got) == 80
 
 
+def test_stored_forests_lie_in_small_row_groups(spark):
+    """Made-up forests of 40,000 nodes: a reader holds the arrays of a whole row group, so few may share one."""
+    nodes = F.sequence(F.lit(0), F.lit(39_999))
+    known = {"connector_id": F.lit("a"), "table_name": F.col("id").cast("string"), "offset": F.lit(-0.5)}
+    known |= {part: nodes for part in ("left", "right")} | {"threshold": F.transform(nodes, lambda n: n / 7 + F.col("id"))}
+    fields = [known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in anomaly.MODEL_SCHEMA]
+    path = tempfile.mkdtemp(prefix="run-")
+    stored = model_jobs.ModelStore(spark, path).save_anomaly(spark.range(0, 40, 1, 1).select(*fields))
+    assert stored.agg(F.count("offset"), F.sum(F.size("threshold"))).first() == (40, 40 * 40_000)
+    for folder in ("_fitted", "bucketed_*"):
+        files = [pq.ParquetFile(f).metadata for f in glob.glob(f"{path}/anomaly/{folder}/**/*.parquet", recursive=True)]
+        groups = [m.row_group(k).num_rows for m in files for k in range(m.num_row_groups)]
+        assert sum(groups) == 40 and max(groups) <= 12
+
+
 def test_stored_models_score_new_rows(spark, root):
     rows = stored_model_jobs.stored_model_scoring(spark, os.path.join(root, "sf0.001")).collect()
     assert rows and len({(r["connector_id"], r["table_name"], r["sync_time"]) for r in rows}) == len(rows)
