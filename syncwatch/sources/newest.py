@@ -52,16 +52,18 @@ class NewestSnapshots:
         """Merges newly landed objects; merging the same ones again changes nothing."""
         columns = OBJECTS.fieldNames()
         fresh = snap.current_snapshots(landed).withColumn("day", _key_day()).select(*columns)
-        fresh = stores.materialize(self.spark, fresh, f"{self.path}/_staging")
-        days = [r["day"] for r in fresh.select("day").distinct().collect()]
-        if not days:
-            return
-        touched = F.col("day").isin(days)
-        merged = snap.pick_current(self._objects().filter(touched).unionByName(fresh))
-        merged = stores.materialize(self.spark, merged.select(*columns), f"{self.path}/_staging")
-        merged.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "day"
-        ).parquet(self.objects)
+        if stores.has_data(self.spark, self.objects):
+            fresh = stores.materialize(self.spark, fresh, f"{self.path}/_staging")
+            days = [r["day"] for r in fresh.select("day").distinct().collect()]
+            if not days:
+                return
+            touched = F.col("day").isin(days)
+            merged = snap.pick_current(self._objects().filter(touched).unionByName(fresh))
+            merged = stores.materialize(self.spark, merged.select(*columns), f"{self.path}/_staging")
+            self._replace_days(merged)
+        else:  # the whole history, which meets no older objects: written once
+            self._replace_days(fresh)
+            merged = self._objects().select(*columns)
 
         rows, kept = merged, self.newest.read(OBJECTS)
         if kept is not None:
@@ -69,6 +71,10 @@ class NewestSnapshots:
         ahead = rows.filter(F.col("ingested_ts") > as_of)
         self.newest.write(snap.newest_per_connector(rows, as_of).unionByName(ahead).select(*columns))
 
+    def _replace_days(self, rows: DataFrame) -> None:
+        writer = rows.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("day").parquet(self.objects)
+
     def _older(self, kept: DataFrame, merged: DataFrame, days: list[str], as_of: Column) -> DataFrame:
         """Snapshots of untouched days for connectors whose newest object is no longer theirs."""
         owner = F.col("connector.id").alias("owner")

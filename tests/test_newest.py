@@ -52,3 +52,12 @@ def test_replaced_late_and_future_objects(spark):
     assert seen[1] == seen[2] == seen[3] == {("a", old["object_key"]), ("c", newest["object_key"]), b}
     later = {r["connector"]["id"]: r["object_key"] for r in kept.read(ts_literal(AS_OF + _dt.timedelta(hours=9))).collect()}
     assert later["b"] == row("b", -3)["object_key"]
+
+
+def test_a_first_history_is_written_once(spark):
+    path = tempfile.mkdtemp(prefix="run-")
+    rows = [snapshot_row(connector(cid), [], AS_OF - _dt.timedelta(hours=h)) for cid in "ab" for h in (2, 30)]
+    kept = NewestSnapshots(spark, path)
+    kept.update(snapshots_df(spark, rows), ts_literal(AS_OF))
+    assert sorted(os.listdir(path)) == ["newest", "objects"]  # no copy beside them
+    assert kept.read(ts_literal(AS_OF)).count() == 2
