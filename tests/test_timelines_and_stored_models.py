@@ -132,6 +132,19 @@ def test_scoring_does_not_shuffle_the_stored_models(spark):
     assert got == wanted and sum(r["anomaly_score"] is not None for r in got) == 80
 
 
+def test_more_forests_take_more_buckets(spark, monkeypatch):
+    """Made-up feature vectors: a task sorts one bucket, which must not grow with the number of series."""
+    monkeypatch.setattr(model_jobs, "FORESTS_IN_BUCKET", 2)
+    rows = [(str(n), "t", AS_OF + _dt.timedelta(hours=i), [float(i % 7 + n)] * 13) for n in range(40) for i in range(30)]
+    vectors = spark.createDataFrame(rows, "connector_id string, table_name string, sync_time timestamp, features array<double>")
+    store = model_jobs.ModelStore(spark, tempfile.mkdtemp(prefix="run-"))
+    fitted = anomaly.train(vectors, n_trees=2)
+    scored = anomaly.score_series(vectors, store.save_anomaly(fitted))
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "20 out of 20" in plan  # buckets; the session has 8 partitions
+    assert sorted(scored.collect()) == sorted(anomaly.score_series(vectors, fitted).collect())
+
+
 def test_stored_forests_lie_in_small_row_groups(spark):
     """Made-up forests of 40,000 nodes: a reader holds the arrays of a whole row group, so few may share one."""
     nodes = F.sequence(F.lit(0), F.lit(39_999))
